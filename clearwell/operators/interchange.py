@@ -26,7 +26,6 @@ from clearwell.operators.accounts import acquirer_expr
 
 AMOUNT = "decimal(30,10)"
 DEBIT_IRD = "MD"
-ZERO = F.lit(Decimal(0))
 
 
 def _dec(value: str) -> Column:
@@ -78,9 +77,9 @@ def prepare_fee_inputs(rows: DataFrame) -> DataFrame:
 
 def signed_fee(i: int) -> Column:
     """+amount for sign C, -amount for D, 0 for any other sign; NULL amount is 0."""
-    amount = F.coalesce(F.col(f"impcu{i}_p46"), ZERO)
+    amount = F.coalesce(F.col(f"impcu{i}_p46"), _dec("0"))
     sign = F.col(f"sigcu{i}_p46")
-    return F.when(sign == "C", amount).when(sign == "D", -amount).otherwise(ZERO)
+    return F.when(sign == "C", amount).when(sign == "D", -amount).otherwise(_dec("0"))
 
 
 def issuer_fee_expr() -> Column:
@@ -96,9 +95,9 @@ def acquirer_fee_expr(share: Column, count_fee4_credit: bool = False) -> Column:
     net = _dec("1") - share
     sig3 = F.col("sigcu3_p46")
     sig4 = F.col("sigcu4_p46")
-    fee3 = F.when(sig3.isin("C", "D"), signed_fee(3) * net).otherwise(ZERO)
+    fee3 = F.when(sig3.isin("C", "D"), signed_fee(3) * net).otherwise(_dec("0"))
     fee4_counted = sig4.isin("C", "D") if count_fee4_credit else (sig4 == "D")
-    fee4 = F.when(fee4_counted, signed_fee(4) * net).otherwise(ZERO)
+    fee4 = F.when(fee4_counted, signed_fee(4) * net).otherwise(_dec("0"))
     return (fee3 + fee4).cast(AMOUNT)
 
 

@@ -36,10 +36,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, d).clearing_txns``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
