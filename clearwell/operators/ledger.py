@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwell.catalogue import FEED_FORMATS
@@ -32,21 +32,23 @@ TRIPLE = ["session_date", "file_code", "process_hour"]
 # ------------------------------------------------------------------ helpers
 
 
-def positions(df: DataFrame, order_col: str, out_col: str = "position", partitions: int | None = None) -> DataFrame:
-    """Adds 1-based consecutive positions by ``order_col`` without a global window.
+def positions(df: DataFrame, order, out_col: str = "position", partitions: int | None = None) -> DataFrame:
+    """Adds 1-based consecutive positions in ``order`` without a global window.
 
+    ``order`` is a column name or a list of names / sort-ordered columns.
     Rows are range-partitioned and numbered inside each partition; the
     per-partition counts (one row per partition) give each partition's
-    offset.  Ties in ``order_col`` get distinct positions.  The numbered
-    rows are checkpointed once, so the counts and the numbering come from the
-    same partitioning even if a stage is recomputed.
+    offset.  Ties get distinct positions.  The numbered rows are
+    checkpointed once, so the counts and the numbering come from the same
+    partitioning even if a stage is recomputed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    keys = [order] if isinstance(order, (str, Column)) else list(order)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col))
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys))
     ).checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over it is tiny.

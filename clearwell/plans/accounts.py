@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clearwell.operators import accounts as acc
 from clearwell.operators.decrypt import decrypt_card_numbers
 from clearwell.operators.failures import fail_loads
+from clearwell.operators.ledger import positions
 from clearwell.operators.lookups import lookup_cardinality as lookup_cardinality_op
 from clearwell.operators.scope import filter_job_rows as filter_job_rows_op
 from clearwell.operators.scope import job_rows
@@ -222,12 +223,13 @@ def unassigned_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("session_date").alias("first_session"),
         F.max("session_date").alias("last_session"),
     )
-    # The ranking runs over the per-merchant summary, which holds one row per
-    # (merchant, class), never over the transactions.
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("n_rows").desc(), F.col("merchant").asc(), F.col("txn_class").asc())
-    return grouped.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Ranked over the per-(merchant, class) summary with distributed
+    # positions; a merchant left blank in the records ranks after named ones.
+    order = [
+        F.col("n_rows").desc(), F.col("merchant").asc_nulls_last(), F.col("txn_class").asc_nulls_last()
+    ]
+    ranked = positions(grouped, order, "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def lookup_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -267,10 +267,8 @@ g AS (
   FROM account_rows WHERE tier0 = 0 AND NOT load_failed
   GROUP BY rtrim(ideest_p42), cls
 )
-SELECT g.*, CAST((SELECT count(*) FROM g h WHERE h.n_rows > g.n_rows
-   OR (h.n_rows = g.n_rows AND h.merchant < g.merchant)
-   OR (h.n_rows = g.n_rows AND h.merchant = g.merchant AND h.txn_class < g.txn_class)) + 1 AS INTEGER)
-  AS rank
+SELECT g.*, CAST(row_number() OVER (ORDER BY n_rows DESC, merchant ASC NULLS LAST,
+                                     txn_class ASC NULLS LAST) AS INTEGER) AS rank
 FROM g
 """
 
