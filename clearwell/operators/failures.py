@@ -37,11 +37,23 @@ def failed_loads(rows: DataFrame, row_failed: Column, key: str = "load_id") -> D
 
 
 def fail_loads(
-    rows: DataFrame, row_failed: Column, out_col: str = "load_failed", key: str = "load_id"
+    rows: DataFrame,
+    row_failed: Column,
+    out_col: str = "load_failed",
+    key: str = "load_id",
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds ``out_col``: True on every row of a load where any row fails."""
+    """Adds ``out_col``: True on every row of a load where any row fails.
+
+    With the ledger given, the failed loads are a subset of its loads, so
+    the ledger's row count bounds the broadcast without computing the set
+    first; otherwise the set itself is counted.
+    """
     failed = failed_loads(rows, row_failed, key).withColumn("_failed", F.lit(True))
-    failed = bounded_broadcast(failed)
+    if ledger is not None and ledger.count() <= MAX_BROADCAST_KEYS:
+        failed = F.broadcast(failed)
+    else:
+        failed = bounded_broadcast(failed)
     return (
         rows.join(failed, key, "left")
         .withColumn(out_col, F.coalesce(F.col("_failed"), F.lit(False)))

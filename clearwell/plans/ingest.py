@@ -48,16 +48,23 @@ class IngestRun:
 
 
 def record_rejected():
-    """Per raw record: short piece, or an amount that is neither blank nor digits."""
+    """Per raw record: short piece, or an amount that is neither blank nor digits.
+
+    Needs the record's Latin-1 text (see :func:`with_text`).
+    """
     cond = F.col("short")
     for fmt in FORMATS:
         cond = cond | ((F.col("format") == fmt) & ~F.col("short") & dec.bad_amount(fmt))
     return cond
 
 
+def with_text(records: DataFrame) -> DataFrame:
+    return records.withColumn(dec.TEXT, dec.record_text())
+
+
 def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per distinct path: records, loaded, rejected and status."""
-    per_file = records.groupBy("path").agg(
+    per_file = with_text(records).groupBy("path").agg(
         F.count_if(record_rejected()).alias("_rejected")
     )
     size = F.col("record_size")
@@ -106,7 +113,7 @@ def run_ingest(
         st.write_load_partitions(good, path)
         run.table_paths[FORMAT_TABLES[fmt]] = path
 
-    quarantine = records.filter(record_rejected()).select(
+    quarantine = with_text(records).filter(record_rejected()).select(
         "path", "record_no", "load_id", "session_date",
         F.when(F.col("short"), F.lit("short")).otherwise(F.lit("amount")).alias("reason"),
     )

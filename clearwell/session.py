@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     # Clearing records have ~150 fields; keep whole-stage codegen for them.
     "spark.sql.codegen.maxFields": "200",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

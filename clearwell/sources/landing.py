@@ -81,21 +81,25 @@ def read_fixed_records(landed: DataFrame) -> DataFrame:
     """
     files = files_with_format(landed).filter(F.col("record_size").isNotNull())
     size = F.col("record_size")
-    n_bytes = F.octet_length("content")
-    n_pieces = F.ceil(n_bytes / size).cast("int")
-    offsets = F.when(n_pieces > 0, F.sequence(F.lit(0), n_pieces - 1)).otherwise(
-        F.array().cast("array<int>")
-    )
-    pieces = files.select(
-        "path", "file_code", "session_date", "process_hour", "format", "record_size", "content",
-        F.posexplode(offsets).alias("_k", "_off"),
+    n_pieces = F.ceil(F.octet_length("content") / size).cast("int")
+    # Cut each file into an array of records first, so an exploded row holds
+    # one record rather than a copy of the whole file.
+    pieces = F.when(
+        n_pieces > 0,
+        F.transform(
+            F.sequence(F.lit(0), n_pieces - 1),
+            lambda k: F.substring(F.col("content"), k * size + 1, size),
+        ),
+    ).otherwise(F.array().cast("array<binary>"))
+    cut = files.select(
+        "path", "file_code", "session_date", "process_hour", "format", "record_size",
+        F.posexplode(pieces).alias("_k", "record"),
     )
-    record = F.substring(F.col("content"), F.col("_off") * size + 1, size)
-    return pieces.select(
+    return cut.select(
         "path",
         (F.col("_k") + 1).cast("bigint").alias("record_no"),
-        record.alias("record"),
-        (F.octet_length(record) < size).alias("short"),
+        "record",
+        (F.octet_length("record") < size).alias("short"),
         "file_code",
         "session_date",
         "process_hour",
