@@ -142,14 +142,18 @@ def interchange_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interchange_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per load: old and new fee totals and records that break the balance law."""
-    rows = recomputed(interchange_rows(Tables(spark, tables_dir)))
+    """Per load: old and new fee totals and records that break the balance law.
+
+    The feed reported is the load's feed in the ledger.
+    """
+    t = Tables(spark, tables_dir)
+    rows = recomputed(interchange_rows(t)).drop("file_code")
     signed3 = F.when(F.col("new_sigcu3_p46") == "D", -F.col("new_impcu3_p46")).otherwise(
         F.col("new_impcu3_p46")
     )
     law = F.col("fee1") + F.col("fee2") + F.when(F.col("sign3") == "D", -F.col("fee3")).otherwise(F.col("fee3"))
     broken = ~F.col("load_failed") & F.coalesce(law != F.col("total"), F.lit(True))
-    return rows.groupBy("load_id", "file_code").agg(
+    per_load = rows.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("total")).cast(AMOUNT).alias("old_total"),
         F.sum("new_impcu1_p46").cast(AMOUNT).alias("new_fee1"),
@@ -158,6 +162,11 @@ def interchange_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_if(broken).alias("n_unbalanced"),
         F.max("load_failed").alias("load_failed"),
     )
+    feeds = t.load_ledger.select("load_id", "file_code")
+    return per_load.join(feeds, "load_id", "left").select(
+        "load_id", "file_code", "n_rows", "old_total", "new_fee1", "new_fee2", "new_fee3_signed",
+        "n_unbalanced", "load_failed",
+    )
 
 
 def daily_fee_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ of the Spark plans, so tests can compare the two.
 """
 
 INTERCHANGE_SCOPE_SQL = """
-load_id IN (SELECT load_id FROM load_ledger WHERE status = 'F'
-            AND file_code IN ('MX9898', 'MX0105', 'EX8010'))
-AND inlote_p29 = CASE file_code WHEN 'EX8010' THEN '516' ELSE '316' END
+(load_id IN (SELECT load_id FROM load_ledger WHERE status = 'F' AND file_code IN ('MX9898', 'MX0105'))
+ AND inlote_p29 = '316')
+OR (load_id IN (SELECT load_id FROM load_ledger WHERE status = 'F' AND file_code = 'EX8010')
+    AND inlote_p29 = '516')
 """
 
 SIGNED = "(CASE sigcu{i}_p46 WHEN 'C' THEN coalesce(impcu{i}_p46, 0) WHEN 'D' THEN -coalesce(impcu{i}_p46, 0) ELSE 0 END)"
@@ -169,7 +170,8 @@ FROM ic
 
 INTERCHANGE_RECONCILIATION_SQL = f"""
 WITH {INTERCHANGE_ROWS_CTE}
-SELECT load_id, file_code, count(*) AS n_rows,
+SELECT load_id, (SELECT l.file_code FROM load_ledger l WHERE l.load_id = ic.load_id) AS file_code,
+  count(*) AS n_rows,
   CAST(sum(total) AS DECIMAL(30, 10)) AS old_total,
   CAST(sum(w1) AS DECIMAL(30, 10)) AS new_fee1,
   CAST(sum(w2) AS DECIMAL(30, 10)) AS new_fee2,
@@ -178,7 +180,7 @@ SELECT load_id, file_code, count(*) AS n_rows,
     OR total IS NULL OR fee1 + fee2 + CASE WHEN sign3 = 'D' THEN -fee3 ELSE fee3 END <> total))
     AS n_unbalanced,
   bool_or(load_failed) AS load_failed
-FROM ic GROUP BY load_id, file_code
+FROM ic GROUP BY load_id
 """
 
 DAILY_FEE_SUMMARY_SQL = f"""
