@@ -8,10 +8,11 @@ transactions then take a plain left join against a table whose key is
 unique, so a join can never multiply transaction rows.  The tests for a
 match look at ``n``, never at the value, because a matched value may be NULL.
 
-Dimensions are joined without broadcast hints: Catalyst broadcasts them when
-their estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-falls back to a sort-merge join beyond it, where adaptive execution splits
-the partitions of hot merchants.
+The merchant-keyed lookups (deposit accounts, tax codes) grow with the
+business, so they go through :func:`clearwell.operators.joins.lookup_join`:
+broadcast when their counted size allows, otherwise a shuffle join that
+salts the hottest merchants.  The fixed reference tables (BINs, tax rates)
+are left to Catalyst, which broadcasts them by size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.catalogue import ACQUIRER_CODES
-from clearwell.functions.text import blank_to_null, chars, number_text, pad_left, rtrim_key
+from clearwell.functions.text import chars, number_text, pad_left, rtrim_key
+from clearwell.operators.joins import lookup_join
 
 TWO_BLANKS = "  "
 
@@ -204,7 +206,7 @@ def account_lookup(links: DataFrame) -> DataFrame:
     )
 
 
-def resolve_account(txns: DataFrame, links: DataFrame) -> DataFrame:
+def resolve_account(txns: DataFrame, links: DataFrame, **join_options) -> DataFrame:
     """``tier``, ``account_id``, ``account_no``, ``bank_code``, ``account_failed``.
 
     Needs ``acquirer``, ``txn_class`` and ``subtype``.  Tier 1 looks for the
@@ -213,10 +215,8 @@ def resolve_account(txns: DataFrame, links: DataFrame) -> DataFrame:
     load.  No link in any tier is tier 0.
     """
     lookup = account_lookup(links)
-    joined = txns.join(
-        lookup,
-        (F.col("acquirer") == F.col("_acq")) & (rtrim_key("ideest_p42") == F.col("_merchant")),
-        "left",
+    joined = lookup_join(
+        txns, lookup, [F.col("acquirer"), rtrim_key("ideest_p42")], ["_acq", "_merchant"], **join_options
     )
     m = F.col("_accounts")
     t1 = F.coalesce(F.col("subtype"), F.col("txn_class"))
@@ -278,7 +278,9 @@ def rate_lookup(tax_rates: DataFrame, tax: str, prefix: str) -> DataFrame:
     )
 
 
-def attach_tax_rates(txns: DataFrame, merchants: DataFrame, tax_rates: DataFrame) -> DataFrame:
+def attach_tax_rates(
+    txns: DataFrame, merchants: DataFrame, tax_rates: DataFrame, **join_options
+) -> DataFrame:
     """``islr_rate``, ``iva_rate``, ``tax_miss`` (soft error), ``tax_failed``.
 
     Movement ``c`` takes the merchant's credit codes, anything else (NULL
@@ -290,7 +292,7 @@ def attach_tax_rates(txns: DataFrame, merchants: DataFrame, tax_rates: DataFrame
     islr = rate_lookup(tax_rates, "ISLR", "_islr")
     iva = rate_lookup(tax_rates, "IVA", "_iva")
     credit = F.col("tipmov_p48") == "c"
-    joined = txns.join(codes, rtrim_key("ideest_p42") == F.col("_tax_merchant"), "left")
+    joined = lookup_join(txns, codes, [rtrim_key("ideest_p42")], ["_tax_merchant"], **join_options)
     joined = joined.withColumn(
         "_islr_code",
         F.when(F.coalesce(credit, F.lit(False)), F.col("_codes.islr_credit")).otherwise(
