@@ -16,9 +16,12 @@ broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearwell.catalogue import JOBS
 from clearwell.operators import accounts as acc
 from clearwell.operators.decrypt import decrypt_card_numbers
 from clearwell.operators.failures import fail_loads
@@ -241,7 +244,9 @@ def lookup_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def filter_job_rows(spark: SparkSession, tables_dir: str, job: str = "accounts") -> DataFrame:
-    """Stored records the given enrichment job touches (default: accounts)."""
+def filter_job_rows(spark: SparkSession, tables_dir: str, job: str | None = None) -> DataFrame:
+    """Stored records the given enrichment job touches (default: every job)."""
     t = Tables(spark, tables_dir)
-    return filter_job_rows_op(t.clearing_txns, t.load_ledger, job)
+    jobs = [job] if job else list(JOBS)
+    parts = [filter_job_rows_op(t.clearing_txns, t.load_ledger, j) for j in jobs]
+    return reduce(DataFrame.unionByName, parts)

@@ -299,8 +299,30 @@ FROM keyed GROUP BY dimension, k
 """
 
 FILTER_JOB_ROWS_SQL = """
-SELECT 'accounts' AS job, t.load_id, t.record_no, t.file_code
-FROM clearing_txns t JOIN load_ledger l ON l.load_id = t.load_id
-WHERE l.status = 'F' AND l.file_code IN ('MX8998', 'MX9898', 'MX9998', 'MX9799')
-  AND t.idemen_p00 IN (1244, 1442, 1444)
+WITH j AS (
+  SELECT t.*, l.file_code AS feed, l.status AS load_status FROM clearing_txns t
+  JOIN load_ledger l ON l.load_id = t.load_id
+)
+SELECT 'accounts' AS job, load_id, record_no, file_code FROM j
+WHERE load_status = 'F' AND feed IN ('MX8998', 'MX9898', 'MX9998', 'MX9799')
+  AND idemen_p00 IN (1244, 1442, 1444)
+UNION ALL
+SELECT 'interchange', load_id, record_no, file_code FROM j
+WHERE load_status = 'F' AND ((feed IN ('MX9898', 'MX0105') AND inlote_p29 = '316')
+                             OR (feed = 'EX8010' AND inlote_p29 = '516'))
+UNION ALL
+SELECT 'loyalty', load_id, record_no, file_code FROM j
+WHERE load_status = 'F' AND indpre_p48 = '04' AND substr(filler_p48, 11, 1) = '2'
+  AND ((feed IN ('MX8998', 'MX9898', 'MX9998', 'MX9799') AND idemen_p00 IN (1244, 1442, 1444))
+       OR (feed IN ('EX8010', 'EX0105') AND idemen_p00 IN (1240, 1442, 1440)))
+UNION ALL
+SELECT 'device', load_id, record_no, file_code FROM j
+WHERE load_status = 'F' AND feed IN ('MX8998', 'MX9898', 'MX9998', 'MX9799', 'MX0105', 'MX0000')
+UNION ALL
+SELECT 'open_batches', load_id, record_no, file_code FROM j
+WHERE feed IN ('MX8998', 'MX9898', 'MX9998') AND idemen_p00 IN (1244, 1442, 1444)
+  AND substr(numgui_p48, 5, 1) = '1'
+UNION ALL
+SELECT 'decrypt', load_id, record_no, file_code FROM j
+WHERE load_status = 'F' AND (feed LIKE 'MX%' OR feed LIKE 'EX%' OR feed LIKE 'COPA%')
 """

@@ -18,7 +18,7 @@ def test_enrichment_keeps_rows_and_keys(spark):
         (r.load_id, r.record_no) for r in t.clearing_txns.select("load_id", "record_no").collect()
     )
     assigned = accounts.assign_accounts(spark, folder)
-    scope = accounts.filter_job_rows(spark, folder)
+    scope = accounts.filter_job_rows(spark, folder, job="accounts")
     assert assigned.count() == scope.count()
 
 
