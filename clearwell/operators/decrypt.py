@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.cipher import decrypt_stand_in
+from clearwell.operators.failures import broadcast_by_ledger
 from clearwell.operators.scope import scoped_loads
 
 Cipher = Callable[[Column, Column], Column]
@@ -35,7 +36,7 @@ def decrypt_card_numbers(
     loads = scoped_loads(ledger, "decrypt").select(
         "load_id", F.lit(True).alias("_decrypt_scope")
     )
-    joined = txns.join(loads, "load_id", "left")
+    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "left")
     clear = F.when(
         F.col("_decrypt_scope"), decrypt(F.col(raw_col), F.col("session_date"))
     )

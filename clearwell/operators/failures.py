@@ -19,6 +19,25 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+_ROW_COUNTS: dict[int, int] = {}
+
+
+def ledger_rows(ledger: DataFrame) -> int:
+    """Row count of a ledger, counted once per distinct plan."""
+    key = ledger.semanticHash()
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = ledger.count()
+    return _ROW_COUNTS[key]
+
+
+def broadcast_by_ledger(per_load: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Broadcast a frame with at most one row per load of ``ledger``.
+
+    Such a frame can never hold more rows than the ledger, so the ledger's
+    row count is its proven size bound.
+    """
+    return F.broadcast(per_load) if ledger_rows(ledger) <= MAX_BROADCAST_KEYS else per_load
+
 
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Broadcast ``small`` only when it holds at most ``max_rows`` rows.
@@ -50,8 +69,8 @@ def fail_loads(
     first; otherwise the set itself is counted.
     """
     failed = failed_loads(rows, row_failed, key).withColumn("_failed", F.lit(True))
-    if ledger is not None and ledger.count() <= MAX_BROADCAST_KEYS:
-        failed = F.broadcast(failed)
+    if ledger is not None:
+        failed = broadcast_by_ledger(failed, ledger)
     else:
         failed = bounded_broadcast(failed)
     return (

@@ -3,8 +3,9 @@
 A job processes the loads of its feeds (the job scope in
 :mod:`clearwell.catalogue`) that finished loading (status ``F``; batch opening
 takes any status), and within those loads only the rows its rule selects.
-Everything here is a filter or a join against a tiny scope table, so Spark
-broadcasts the scope and never shuffles the transactions.
+Everything here is a filter or a join against the selected loads, which
+are broadcast (their count is bounded by the ledger's), so the transactions
+are never shuffled to find their scope.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clearwell.catalogue import DECRYPT_FEED_PREFIXES, JOBS, JOBS_ANY_STATUS, job_scope
 from clearwell.functions.text import chars
+from clearwell.operators.failures import broadcast_by_ledger
 
 LOAD_COLUMNS = ["load_id", "file_code", "session_date", "process_hour"]
 
@@ -90,14 +92,14 @@ def job_rows(
     the small set of selected loads.
     """
     loads = scoped_loads(ledger, job, slots).select("load_id", "lot", "mti_set", "touched")
-    joined = txns.join(loads, "load_id", "inner")
+    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "inner")
     return joined.filter(row_rule(job)).drop("lot", "mti_set", "touched")
 
 
 def in_scope_flag(txns: DataFrame, ledger: DataFrame, job: str, name: str = "in_scope") -> DataFrame:
     """All stored rows, with a boolean column saying whether ``job`` touches it."""
     loads = scoped_loads(ledger, job).select("load_id", "lot", "mti_set", "touched")
-    joined = txns.join(loads, "load_id", "left")
+    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "left")
     flag = F.coalesce(row_rule(job), F.lit(False))
     return joined.withColumn(name, flag).drop("lot", "mti_set", "touched")
 

@@ -54,7 +54,8 @@ def account_rows(t: Tables) -> DataFrame:
     issuer_bank, tax rates, the new ctaabo_p48 / filler_p62 / filler_p48
     (prefixed ``new_``) and ``load_failed``.
     """
-    rows = job_rows(_decrypted(t), t.load_ledger, "accounts")
+    # Scope first, so only in-scope rows (all of finished loads) are decrypted.
+    rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
     rows = _subtyped(rows, t.card_bins)
     rows = acc.attach_acquirer(rows)
     rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts))
@@ -103,8 +104,8 @@ def derive_subtype(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_product_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filler with the product code written in, for in-scope records."""
     t = Tables(spark, tables_dir)
-    rows = _subtyped(job_rows(_decrypted(t), t.load_ledger, "accounts"), t.card_bins)
-    return acc.patch_product_code(rows).select("load_id", "record_no", "filler_p48")
+    rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
+    return acc.patch_product_code(_subtyped(rows, t.card_bins)).select("load_id", "record_no", "filler_p48")
 
 
 def attach_acquirer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resolved(t: Tables) -> DataFrame:
-    rows = _subtyped(job_rows(_decrypted(t), t.load_ledger, "accounts"), t.card_bins)
+    rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
+    rows = _subtyped(rows, t.card_bins)
     rows = acc.attach_acquirer(rows)
     return acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts))
 
