@@ -27,6 +27,7 @@ from clearwell.operators.decrypt import decrypt_rows
 from clearwell.session import checkpoint_root, work_area
 from clearwell.sources import decode as dec
 from clearwell.sources import store as st
+from clearwell.sources.fixed_records import DEFAULT_RANGE_BYTES, read_landing_listing, read_landing_records
 from clearwell.sources.landing import files_with_format, read_fixed_records as read_records_op
 from clearwell.sources.landing import resolve_feeds as resolve_feeds_op
 from clearwell.sources.tables import Tables
@@ -68,7 +69,7 @@ def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(record_rejected()).alias("_rejected")
     )
     size = F.col("record_size")
-    n_records = F.floor(F.octet_length("content") / size).cast("bigint")
+    n_records = F.floor(F.col("length") / size).cast("bigint")
     joined = files.join(per_file, "path", "left")
     rejected = F.coalesce(F.col("_rejected"), F.lit(0)).cast("bigint")
     known = F.col("format").isNotNull()
@@ -88,12 +89,25 @@ def run_ingest(
     store_root: str,
     now: dt.datetime,
     loads_filter: DataFrame | None = None,
+    records: DataFrame | None = None,
 ) -> IngestRun:
-    """Load the landed files (optionally only those of given triples) into the store."""
+    """Load the landed files (optionally only those of given triples) into the store.
+
+    ``landed`` is the landing listing (path, modification_time, length and,
+    unless ``records`` is given, content).  ``records`` are the files'
+    fixed-length records when they were read separately, e.g. by byte
+    ranges with :func:`clearwell.sources.fixed_records.read_landing_records`.
+    """
     checkpoint_root(spark)
     files = files_with_format(landed)
     if loads_filter is not None:
         files = files.join(loads_filter.select(*lg.TRIPLE).distinct(), lg.TRIPLE, "left_semi")
+    if records is None:
+        records = read_records_op(files.select("path", "modification_time", "length", "content"))
+        files = files.drop("content")
+    else:
+        records = records.join(files.select("path", "file_code", "session_date", "process_hour", "format"), "path", "inner")
+        files = files.drop("content") if "content" in files.columns else files
     files = files.persist()
     known = files.filter(F.col("format").isNotNull())
     new_ledger = lg.register_loads(ledger, known.select(*lg.TRIPLE), now)
@@ -102,7 +116,6 @@ def run_ingest(
         new_ledger.select("load_id", *lg.TRIPLE), lg.TRIPLE, "inner"
     ).select("path", "load_id")
 
-    records = read_records_op(files.select("path", "modification_time", "length", "content"))
     records = records.join(load_of_path, "path", "inner").persist()
 
     run = IngestRun(outcomes=None, ledger_path="")
@@ -217,6 +230,24 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.outcomes
 
 
+def ingest_landing_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    ledger: DataFrame,
+    store_root: str,
+    now: dt.datetime,
+    range_bytes: int = DEFAULT_RANGE_BYTES,
+) -> IngestRun:
+    """Ingest every file under a landing folder, reading files by byte ranges.
+
+    Large files are read by many tasks in record-aligned ranges; the listing
+    itself carries no file contents.
+    """
+    listing = read_landing_listing(spark, landing_dir)
+    records = read_landing_records(spark, landing_dir, range_bytes)
+    return run_ingest(spark, listing, ledger, store_root, now, records=records)
+
+
 def restart_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload every started-or-failed load that has a landed file.
 
