@@ -91,6 +91,30 @@ def closed_period(ledger: DataFrame) -> tuple[dt.date, dt.date]:
 # ------------------------------------------------------------ lookups
 
 
+def list_feeds(feed_config: DataFrame) -> DataFrame:
+    """The expected feed codes in order (one row per configured feed)."""
+    return feed_config.select("file_code").distinct().orderBy("file_code")
+
+
+def feed_coverage(feed_config: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every expected feed, in order, with its loads by status and session span."""
+    per_feed = ledger.groupBy("file_code").agg(
+        F.count(F.lit(1)).alias("n_loads"),
+        F.count_if(F.col("status") == "F").alias("n_finished"),
+        F.count_if(F.col("status") == "E").alias("n_failed"),
+        F.count_if(F.col("status") == "I").alias("n_started"),
+        F.min("session_date").alias("first_session"),
+        F.max("session_date").alias("last_session"),
+    )
+    feeds = list_feeds(feed_config).join(per_feed, "file_code", "left")
+    return feeds.select(
+        "file_code",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_loads", "n_finished", "n_failed", "n_started")],
+        "first_session",
+        "last_session",
+    ).orderBy("file_code")
+
+
 def find_load_ids(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     """Load id per distinct (session_date, file_code, process_hour), or 0."""
     ids = ledger.groupBy(*TRIPLE).agg(F.min("load_id").alias("_id"))

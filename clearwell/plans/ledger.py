@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearwell.catalogue import feed_catalogue
 from clearwell.operators import ledger as lg
 from clearwell.operators.scope import select_loads as select_loads_op
 from clearwell.sources.landing import resolve_feeds
@@ -113,3 +114,9 @@ def set_load_status(
             "load_id bigint, status string, ordinal int",
         )
     return lg.set_load_status(t.load_ledger, change_df, now)
+
+
+def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue feed in order with its ledger loads by status and session span."""
+    t = Tables(spark, tables_dir)
+    return lg.feed_coverage(feed_catalogue(spark), t.load_ledger)

@@ -95,3 +95,19 @@ FROM clearing_txns t JOIN load_ledger l ON l.load_id = t.load_id
 WHERE l.file_code IN ('MX8998', 'MX9898', 'MX9998')
   AND t.idemen_p00 IN (1244, 1442, 1444) AND substr(t.numgui_p48, 5, 1) = '1'
 """
+
+FEED_COVERAGE_SQL = """
+WITH feeds AS (
+  SELECT * FROM (VALUES ('AX1520'), ('AX1644'), ('COPAE8010'), ('COPAM0105'), ('EMV001'),
+    ('EX0105'), ('EX8010'), ('EX9001'), ('MX0000'), ('MX0105'), ('MX8998'), ('MX9799'),
+    ('MX9898'), ('MX9998')) v(file_code)
+)
+SELECT f.file_code,
+  (SELECT count(*) FROM load_ledger l WHERE l.file_code = f.file_code) AS n_loads,
+  (SELECT count(*) FROM load_ledger l WHERE l.file_code = f.file_code AND status = 'F') AS n_finished,
+  (SELECT count(*) FROM load_ledger l WHERE l.file_code = f.file_code AND status = 'E') AS n_failed,
+  (SELECT count(*) FROM load_ledger l WHERE l.file_code = f.file_code AND status = 'I') AS n_started,
+  (SELECT min(session_date) FROM load_ledger l WHERE l.file_code = f.file_code) AS first_session,
+  (SELECT max(session_date) FROM load_ledger l WHERE l.file_code = f.file_code) AS last_session
+FROM feeds f
+"""

@@ -105,3 +105,23 @@ def read_fixed_records(landed: DataFrame) -> DataFrame:
         "process_hour",
         "format",
     )
+
+
+def read_line_records(landed: DataFrame) -> DataFrame:
+    """Records of newline-delimited files (the ACTC transaction layout).
+
+    The file is decoded as Latin-1 (one byte per character), split at line
+    ends, and each line turned back into its bytes, numbered from 1.  A
+    trailing line end does not start an empty record.
+    """
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    lines = F.split(F.regexp_replace(text, "\n$", ""), "\n")
+    exploded = latest_listing(landed).select(
+        "path", F.posexplode(F.when(F.length(text) > 0, lines).otherwise(F.array())).alias("_k", "_line")
+    )
+    return exploded.select(
+        "path",
+        (F.col("_k") + 1).cast("bigint").alias("record_no"),
+        F.encode(F.col("_line"), "ISO-8859-1").alias("record"),
+        F.lit(False).alias("short"),
+    )
