@@ -72,3 +72,26 @@ def stream_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     return latest_state(spark, f"{root}/ledger", lg.LEDGER_SCHEMA)
+
+
+def landing_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A landing folder as a file stream of (path, modification_time, length, content).
+
+    Every new file that lands in the folder arrives once, in the shape the
+    load stream's handler expects.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .withColumnRenamed("modificationTime", "modification_time")
+    )
+    local_path = F.regexp_replace(F.col("path"), r"^file:(//)?(?=/)", "")
+    return stream.select(local_path.alias("path"), "modification_time", "length", "content")
+
+
+def start_from_folder(spark: SparkSession, folder: str, ledger: DataFrame, root: str) -> None:
+    """Run the load stream over a landing folder (resumable from ``root``)."""
+    checkpoint_root(spark)
+    run_available(landing_folder_stream(spark, folder), load_batch_handler(spark, ledger, root), f"{root}/checkpoint")

@@ -35,3 +35,31 @@ def test_stream_restart_processes_nothing_twice(spark):
     first = rows_of_spark(loads_stream.final_outcomes(spark, root))
     loads_stream.start(spark, folder, root)  # same checkpoint: nothing new arrives
     assert rows_of_spark(loads_stream.final_outcomes(spark, root)) == first
+
+
+def test_landing_folder_stream_loads_new_files_once(spark):
+    import os
+    import tempfile
+
+    from clearwell.session import work_area
+    from clearwell.sources.landing import latest_listing
+    from clearwell.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.001"))
+    files = latest_listing(t.landed_files).orderBy("path").collect()
+    folder = tempfile.mkdtemp(prefix="clearwell-landing-stream-")
+    root = work_area(spark, "folder-stream")
+
+    def land(batch):
+        for f in batch:
+            with open(os.path.join(folder, f.path.rsplit("/", 1)[-1]), "wb") as out:
+                out.write(bytes(f.content))
+
+    half = len(files) // 2
+    land(files[:half])
+    loads_stream.start_from_folder(spark, folder, t.load_ledger, root)
+    land(files[half:])
+    loads_stream.start_from_folder(spark, folder, t.load_ledger, root)
+    done = loads_stream.final_outcomes(spark, root).collect()
+    non_empty = [f for f in files if len(f.content) > 0]
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in done) == sorted(f.path.rsplit("/", 1)[-1] for f in non_empty)
