@@ -117,3 +117,17 @@ def test_approx_cards_close_to_exact(spark):
     total = joined.count()
     bad = joined.filter(F.abs(F.col("cards") - F.col("exact")) > F.col("exact") * 0.05).count()
     assert bad <= 0.05 * total
+
+
+def test_interchange_failures_name_exactly_the_failed_loads(spark):
+    folder = data_dir("odd")
+    failed = {r.load_id for r in interchange.recompute_interchange(spark, folder).filter("load_failed").select("load_id").distinct().collect()}
+    report = interchange.interchange_failures(spark, folder).collect()
+    assert {r.load_id for r in report} == failed
+    assert all(r.failed_lookup in ("interchange_rate", "mcc_rate", "fx_rate") for r in report)
+
+
+def test_feed_coverage_counts_every_ledger_load(spark):
+    folder = data_dir("sf0.001")
+    total = sum(r.n_loads for r in ledger.feed_coverage(spark, folder).collect())
+    assert total == Tables(spark, folder).load_ledger.count()
