@@ -43,13 +43,16 @@ def byte_at(raw: Column, i: Column) -> Column:
 def decrypt_stand_in(raw: str | Column, session_date: str | Column) -> Column:
     """Clear card number from the 19 encrypted bytes and the session date.
 
-    NULL raw bytes give NULL.  Trailing blanks are removed.
+    NULL raw bytes give NULL.  Trailing blanks are removed.  The bytes are
+    decoded once as Latin-1, where each byte is one character, so a byte's
+    value is its character's code.
     """
     raw_c = _col(raw)
     day = _col(session_date)
+    # Split into characters once; the lambda then only XORs each code.
+    codes = F.split(F.decode(raw_c, "ISO-8859-1"), "")
     chars = F.transform(
-        F.sequence(F.lit(0), F.lit(CARD_BYTES - 1)),
-        lambda i: F.char(byte_at(raw_c, i).bitwiseXOR(stand_in_key_byte(day, i))),
+        codes, lambda c, i: F.char(F.ascii(c).bitwiseXOR(stand_in_key_byte(day, i)))
     )
     clear = F.rtrim(F.array_join(chars, ""))
     return F.when(raw_c.isNotNull(), clear)
