@@ -62,7 +62,7 @@ def account_rows(t: Tables) -> DataFrame:
     rows = acc.attach_issuer(rows, t.card_bins)
     rows = acc.attach_tax_rates(rows, t.merchants, t.tax_rates)
     row_failed = F.col("unknown_acquirer") | F.col("account_failed") | F.col("tax_failed")
-    rows = fail_loads(rows, row_failed, ledger=t.load_ledger)
+    rows = fail_loads(rows, row_failed, ledger=t.load_ledger, materialize=True)
     ok = ~F.col("load_failed")
     new_filler = acc.patched_filler_expr()
     return (

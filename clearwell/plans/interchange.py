@@ -26,7 +26,7 @@ def scoped_rows(t: Tables) -> DataFrame:
 def interchange_rows(t: Tables) -> DataFrame:
     """In-scope rows with every lookup, the split and ``load_failed``."""
     rows = ic.interchange_rows(scoped_rows(t), t.fee_rates, t.mcc_rates, t.fx_rates)
-    return fail_loads(rows, F.col("row_fails"), ledger=t.load_ledger)
+    return fail_loads(rows, F.col("row_fails"), ledger=t.load_ledger, materialize=True)
 
 
 def recomputed(rows: DataFrame) -> DataFrame:
