@@ -51,3 +51,13 @@ def previous_slot_of(ts: str | Column) -> tuple[Column, Column]:
     """(slot_date, slot_hour) of the last complete hour before ``ts``."""
     prev = F.date_trunc("hour", _col(ts).cast("timestamp_ntz")) - F.expr("INTERVAL 1 HOUR")
     return F.to_date(prev), hour_text(F.hour(prev))
+
+
+def utc_wall_clock(ts: str | Column, session_time_zone: str) -> Column:
+    """A zoned timestamp as its UTC wall-clock time (timestamp without zone).
+
+    Casting a zoned timestamp to one without zone uses the session's time
+    zone; shifting it first makes the result the UTC wall clock whatever the
+    session's zone is.
+    """
+    return F.to_utc_timestamp(_col(ts), session_time_zone).cast("timestamp_ntz")

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.session import checkpoint_root
+
 MAX_BROADCAST_KEYS = 2_000_000
 
 _ROW_COUNTS: dict[int, int] = {}
@@ -72,6 +74,7 @@ def fail_loads(
     read the same stored rows instead of computing their lookups twice.
     """
     if materialize:
+        checkpoint_root(rows.sparkSession)
         rows = rows.checkpoint()
     failed = failed_loads(rows, row_failed, key).withColumn("_failed", F.lit(True))
     if ledger is not None:

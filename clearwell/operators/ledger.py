@@ -183,11 +183,12 @@ def order_loads(ledger: DataFrame) -> DataFrame:
 
 def load_latency_report(ledger: DataFrame) -> DataFrame:
     """Per feed: load counts by status, start delay after the slot and duration."""
-    def micros(c):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+    # Differences of wall-clock timestamps, independent of the session's zone.
+    def micros_between(start, end):
+        return F.timestamp_diff("MICROSECOND", start, end).cast("double")
 
-    delay = (micros(F.col("started_at")) - micros(slot_end("session_date", "process_hour"))) / 60e6
-    duration = (micros(F.col("updated_at")) - micros(F.col("started_at"))) / 1e6
+    delay = micros_between(slot_end("session_date", "process_hour"), F.col("started_at")) / 60e6
+    duration = micros_between(F.col("started_at"), F.col("updated_at")) / 1e6
     return ledger.groupBy("file_code").agg(
         F.count(F.lit(1)).alias("n_loads"),
         F.count_if(F.col("status") == "F").alias("n_f"),

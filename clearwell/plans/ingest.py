@@ -30,6 +30,7 @@ from clearwell.sources import store as st
 from clearwell.sources.fixed_records import DEFAULT_RANGE_BYTES, read_landing_listing, read_landing_records
 from clearwell.sources.landing import files_with_format, read_fixed_records as read_records_op
 from clearwell.sources.landing import resolve_feeds as resolve_feeds_op
+from clearwell.functions.dates import utc_wall_clock
 from clearwell.sources.tables import Tables
 
 FORMATS = ("EXMX", "ACCP", "OTRO", "AX01", "AX02")
@@ -149,7 +150,8 @@ def run_ingest(
 
 
 def _landing_time(t: Tables):
-    return t.landed_files.agg(F.max(F.col("modification_time").cast("timestamp_ntz")).alias("m")).first()["m"]
+    tz = t.spark.conf.get("spark.sql.session.timeZone")
+    return t.landed_files.agg(F.max(utc_wall_clock("modification_time", tz)).alias("m")).first()["m"]
 
 
 def resolve_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from clearwell.catalogue import feed_catalogue
 from clearwell.operators import ledger as lg
 from clearwell.operators.scope import select_loads as select_loads_op
 from clearwell.sources.landing import resolve_feeds
+from clearwell.functions.dates import utc_wall_clock
 from clearwell.sources.tables import Tables
 
 
@@ -32,9 +33,8 @@ def landed_triples(t: Tables) -> DataFrame:
 
 def latest_landing_time(t: Tables):
     """Time of the latest landed file, as a UTC wall-clock timestamp."""
-    return t.landed_files.agg(
-        F.max(F.col("modification_time").cast("timestamp_ntz")).alias("m")
-    ).first()["m"]
+    tz = t.spark.conf.get("spark.sql.session.timeZone")
+    return t.landed_files.agg(F.max(utc_wall_clock("modification_time", tz)).alias("m")).first()["m"]
 
 
 def find_load_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

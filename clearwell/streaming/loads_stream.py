@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearwell.functions.dates import utc_wall_clock
 from clearwell.operators import ledger as lg
 from clearwell.plans.ingest import OUTCOME_COLUMNS, run_ingest
 from clearwell.session import checkpoint_root, work_area
@@ -36,7 +37,8 @@ def load_batch_handler(spark: SparkSession, base_ledger: DataFrame, root: str):
         if done is not None:
             earlier = done.filter(F.col("batch_id") < batch_id).select("path")
             files = files.join(earlier, "path", "left_anti")
-        now = batch.agg(F.max(F.col("modification_time").cast("timestamp_ntz")).alias("m")).first()["m"]
+        tz = spark.conf.get("spark.sql.session.timeZone")
+        now = batch.agg(F.max(utc_wall_clock("modification_time", tz)).alias("m")).first()["m"]
         if now is None:
             write_batch_partition(ledger, ledger_path, batch_id)
             return
