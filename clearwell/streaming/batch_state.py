@@ -4,7 +4,10 @@ Transactions and batch-close messages are read as two file streams and
 unioned into one event stream, so a micro-batch sees both kinds.  Each
 micro-batch replays its slots in time order on top of the batch state the
 previous micro-batch left, opening before closing within a slot, and
-writes the new state under its own batch id.
+writes the new state under its own batch id.  A micro-batch that brings a
+slot older than one already applied replays the logged events of all
+batches so far, so late data changes the state exactly as in-order data
+would.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from clearwell.operators import batches as bt
 from clearwell.operators import ledger as lg
 from clearwell.session import checkpoint_root, work_area
 from clearwell.sources.tables import Tables
-from clearwell.streaming.common import latest_state, run_available, state_before, table_stream, write_batch_partition
+from clearwell.streaming.common import (
+    latest_state, read_batches, run_available, state_before, table_stream, write_batch_partition,
+)
 
 BATCH_SCHEMA = (
     "session_date date, close_date date, merchant string, terminal string, batch_no string, state string"
@@ -47,15 +52,48 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return txns.unionByName(closes)
 
 
-def batch_handler(spark: SparkSession, ledger: DataFrame, first, last, state_path: str):
+KEY_EVENT_SCHEMA = (
+    "kind string, session_date date, process_hour string, load_id bigint, "
+    "merchant string, terminal string, batch_no string"
+)
+
+
+def batch_handler(spark: SparkSession, ledger: DataFrame, first, last, root: str):
+    """Replays each micro-batch's slots on top of the previous state.
+
+    Every micro-batch also logs its distinct batch and close keys.  When a
+    micro-batch holds a slot earlier than one already applied (a late file),
+    the state is replayed from the whole log instead, so the result is the
+    same as if the slots had arrived in order.
+    """
+    state_path = f"{root}/state"
+    log_path = f"{root}/events"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         txns = batch.filter(F.col("kind") == "txn")
         closes = batch.filter(F.col("kind") == "close")
-        keys = bt.distinct_batch_keys(txns, ledger)
-        close_keys = bt.slot_closes(closes, ledger)
         in_period = F.col("session_date").between(F.lit(first), F.lit(last))
-        initial = state_before(spark, state_path, batch_id, BATCH_SCHEMA)
-        state = bt.replay_batches(keys.filter(in_period), close_keys.filter(in_period), initial)
+        keys = bt.distinct_batch_keys(txns, ledger).filter(in_period)
+        close_keys = bt.slot_closes(closes, ledger).filter(in_period)
+        events = keys.select(F.lit("open").alias("kind"), "session_date", "process_hour", "load_id", *bt.KEY).unionByName(
+            close_keys.select(
+                F.lit("close").alias("kind"), "session_date", "process_hour",
+                F.lit(None).cast("bigint").alias("load_id"), *bt.KEY,
+            )
+        )
+        write_batch_partition(events, log_path, batch_id)
+        log = read_batches(spark, log_path, KEY_EVENT_SCHEMA)
+        earlier = log.filter(F.col("batch_id") < batch_id)
+        mine = log.filter(F.col("batch_id") == batch_id)
+        slot = F.concat_ws(" ", F.date_format("session_date", "yyyy-MM-dd"), "process_hour")
+        applied = earlier.agg(F.max(slot).alias("s")).first()["s"]
+        arriving = mine.agg(F.min(slot).alias("s")).first()["s"]
+        late = applied is not None and arriving is not None and arriving <= applied
+        source = log.filter(F.col("batch_id") <= batch_id) if late else mine
+        initial = None if late else state_before(spark, state_path, batch_id, BATCH_SCHEMA)
+        opens = source.filter(F.col("kind") == "open").drop("kind", "batch_id")
+        shut = source.filter(F.col("kind") == "close").drop("kind", "batch_id", "load_id")
+        state = bt.replay_batches(opens, shut, initial)
         write_batch_partition(state.select(*bt.BATCH_COLUMNS), state_path, batch_id)
 
     return handle
@@ -67,6 +105,6 @@ def stream_batch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     first, last = lg.closed_period(t.load_ledger)
     root = work_area(spark, "batch-stream")
-    handler = batch_handler(spark, t.load_ledger, first, last, f"{root}/state")
+    handler = batch_handler(spark, t.load_ledger, first, last, root)
     run_available(events(spark, tables_dir), handler, f"{root}/checkpoint")
     return latest_state(spark, f"{root}/state", BATCH_SCHEMA).select(*bt.BATCH_COLUMNS)

@@ -63,3 +63,44 @@ def test_landing_folder_stream_loads_new_files_once(spark):
     done = loads_stream.final_outcomes(spark, root).collect()
     non_empty = [f for f in files if len(f.content) > 0]
     assert sorted(r.path.rsplit("/", 1)[-1] for r in done) == sorted(f.path.rsplit("/", 1)[-1] for f in non_empty)
+
+
+def test_batch_state_handler_is_exact_when_slots_arrive_late(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from clearwell.operators import ledger as lg
+    from clearwell.session import work_area
+    from clearwell.sources.tables import Tables
+
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    first, last = lg.closed_period(t.load_ledger)
+    events = (
+        t.clearing_txns.select(
+            F.lit("txn").alias("kind"), "load_id", "session_date", "idemen_p00", "numgui_p48",
+            "ideest_p42", "ideter_p41", "datref_p37",
+            *[F.lit(None).cast("string").alias(c) for c in ("numest_p42", "numter_p41", "numlote_cierre")],
+        ).unionByName(
+            t.batch_close_msgs.select(
+                F.lit("close").alias("kind"), "load_id", "session_date",
+                F.lit(None).cast("int").alias("idemen_p00"),
+                *[F.lit(None).cast("string").alias(c) for c in ("numgui_p48", "ideest_p42", "ideter_p41", "datref_p37")],
+                "numest_p42", "numter_p41", "numlote_cierre",
+            )
+        )
+    )
+    mid = first + (last - first) / 2
+    late_half = events.filter(F.col("session_date") <= F.lit(mid))
+    early_half = events.filter(F.col("session_date") > F.lit(mid))
+    root = work_area(spark, "late-batches")
+    handle = batch_state.batch_handler(spark, t.load_ledger, first, last, root)
+    handle(early_half, 0)   # later slots first
+    handle(late_half, 1)    # then the earlier slots arrive late
+    handle(late_half, 1)    # and the same micro-batch runs again
+    from clearwell.streaming.common import latest_state
+
+    got = Counter(map(tuple, latest_state(spark, f"{root}/state", batch_state.BATCH_SCHEMA).collect()))
+    want = Counter(map(tuple, batches.replay_batches(spark, folder).collect()))
+    assert got == want
