@@ -206,7 +206,9 @@ def account_lookup(links: DataFrame) -> DataFrame:
     )
 
 
-def resolve_account(txns: DataFrame, links: DataFrame, **join_options) -> DataFrame:
+def resolve_account(
+    txns: DataFrame, links: DataFrame, links_source: DataFrame | None = None, **join_options
+) -> DataFrame:
     """``tier``, ``account_id``, ``account_no``, ``bank_code``, ``account_failed``.
 
     Needs ``acquirer``, ``txn_class`` and ``subtype``.  Tier 1 looks for the
@@ -216,7 +218,8 @@ def resolve_account(txns: DataFrame, links: DataFrame, **join_options) -> DataFr
     """
     lookup = account_lookup(links)
     joined = lookup_join(
-        txns, lookup, [F.col("acquirer"), rtrim_key("ideest_p42")], ["_acq", "_merchant"], **join_options
+        txns, lookup, [F.col("acquirer"), rtrim_key("ideest_p42")], ["_acq", "_merchant"],
+        source=links_source, **join_options
     )
     m = F.col("_accounts")
     t1 = F.coalesce(F.col("subtype"), F.col("txn_class"))
@@ -292,6 +295,7 @@ def attach_tax_rates(
     islr = rate_lookup(tax_rates, "ISLR", "_islr")
     iva = rate_lookup(tax_rates, "IVA", "_iva")
     credit = F.col("tipmov_p48") == "c"
+    join_options.setdefault("source", merchants)
     joined = lookup_join(txns, codes, [rtrim_key("ideest_p42")], ["_tax_merchant"], **join_options)
     joined = joined.withColumn(
         "_islr_code",

@@ -24,14 +24,19 @@ MAX_BROADCAST_KEYS = 2_000_000
 _ROW_COUNTS: dict[int, int] = {}
 
 
-def ledger_rows(ledger: DataFrame) -> int:
-    """Row count of a ledger, counted once per distinct plan."""
-    key = ledger.semanticHash()
+def row_count(df: DataFrame) -> int:
+    """Row count of a (small or stored) frame, counted once per distinct plan."""
+    key = df.semanticHash()
     if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = ledger.count()
+        _ROW_COUNTS[key] = df.count()
     return _ROW_COUNTS[key]
 
 
+def ledger_rows(ledger: DataFrame) -> int:
+    """Row count of a ledger, counted once per distinct plan."""
+    return row_count(ledger)
+
+
 def broadcast_by_ledger(per_load: DataFrame, ledger: DataFrame) -> DataFrame:
     """Broadcast a frame with at most one row per load of ``ledger``.
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.operators.failures import row_count
+
 MAX_BROADCAST_ROWS = 2_000_000
 HOT_SHARE = 0.01
 BUCKETS = 64
@@ -32,15 +34,22 @@ def lookup_join(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_share: float = HOT_SHARE,
     buckets: int = BUCKETS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of ``records`` to ``lookup`` (unique on ``lookup_keys``).
 
     ``record_keys`` are expressions over the records, matched in order with
     ``lookup_keys``.  The result has the records' columns plus the lookup's.
+    ``source`` is the stored table the lookup is aggregated from: the
+    lookup has at most as many rows, so the source's row count (cheap, and
+    counted once) bounds it without computing the lookup first.
     """
     names = [f"_jk{i}" for i in range(len(record_keys))]
     keyed = records.withColumns(dict(zip(names, record_keys)))
-    n_lookup = lookup.limit(max_broadcast_rows + 1).count()
+    if source is not None:
+        n_lookup = row_count(source)
+    else:
+        n_lookup = lookup.limit(max_broadcast_rows + 1).count()
     if n_lookup <= max_broadcast_rows:
         cond = [keyed[n] == lookup[k] for n, k in zip(names, lookup_keys)]
         return keyed.join(F.broadcast(lookup), cond, "left").drop(*names)

@@ -58,7 +58,7 @@ def account_rows(t: Tables) -> DataFrame:
     rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
     rows = _subtyped(rows, t.card_bins)
     rows = acc.attach_acquirer(rows)
-    rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts))
+    rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts), t.merchant_accounts)
     rows = acc.attach_issuer(rows, t.card_bins)
     rows = acc.attach_tax_rates(rows, t.merchants, t.tax_rates)
     row_failed = F.col("unknown_acquirer") | F.col("account_failed") | F.col("tax_failed")
@@ -126,7 +126,7 @@ def _resolved(t: Tables) -> DataFrame:
     rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
     rows = _subtyped(rows, t.card_bins)
     rows = acc.attach_acquirer(rows)
-    return acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts))
+    return acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts), t.merchant_accounts)
 
 
 def resolve_account(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def candidate_rows(t: Tables) -> DataFrame:
     rows = acc.classify_transactions(rows)
     rows = acc.derive_subtype(acc.attach_product(rows, t.card_bins))
     rows = acc.attach_acquirer(rows)
-    rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts))
+    rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts), t.merchant_accounts)
     rows = acc.attach_issuer(rows, t.card_bins)
     rows = acc.attach_tax_rates(rows, t.merchants, t.tax_rates)
     rows = ic.interchange_rows(rows, t.fee_rates, t.mcc_rates, t.fx_rates)
