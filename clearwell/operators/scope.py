@@ -84,15 +84,25 @@ def row_rule(job: str) -> Column:
 
 
 def job_rows(
-    txns: DataFrame, ledger: DataFrame, job: str, slots: DataFrame | None = None
+    txns: DataFrame,
+    ledger: DataFrame,
+    job: str,
+    slots: DataFrame | None = None,
+    load_slot: bool = False,
 ) -> DataFrame:
-    """Stored rows a job touches, all columns, plus the load's scope columns.
+    """Stored rows a job touches, all columns.
 
     Repeated stored rows stay repeated.  The join is on ``load_id`` against
-    the small set of selected loads.
+    the small set of selected loads.  With ``load_slot`` the load's own
+    session date and hour (from the ledger) are added as ``load_date`` and
+    ``load_hour``.
     """
-    loads = scoped_loads(ledger, job, slots).select("load_id", "lot", "mti_set", "touched")
-    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "inner")
+    cols = ["load_id", "lot", "mti_set", "touched"]
+    scoped = scoped_loads(ledger, job, slots)
+    if load_slot:
+        scoped = scoped.withColumnsRenamed({"session_date": "load_date", "process_hour": "load_hour"})
+        cols += ["load_date", "load_hour"]
+    joined = txns.join(broadcast_by_ledger(scoped.select(*cols), ledger), "load_id", "inner")
     return joined.filter(row_rule(job)).drop("lot", "mti_set", "touched")
 
 

@@ -24,9 +24,14 @@ def scoped_rows(t: Tables) -> DataFrame:
 
 
 def interchange_rows(t: Tables) -> DataFrame:
-    """In-scope rows with every lookup, the split and ``load_failed``."""
+    """In-scope rows with every lookup, the split and ``load_failed``.
+
+    All interchange lookups are broadcast joins of small rate tables, so the
+    set of failed loads simply re-reads the in-scope rows rather than
+    checkpointing them.
+    """
     rows = ic.interchange_rows(scoped_rows(t), t.fee_rates, t.mcc_rates, t.fx_rates)
-    return fail_loads(rows, F.col("row_fails"), ledger=t.load_ledger, materialize=True)
+    return fail_loads(rows, F.col("row_fails"), ledger=t.load_ledger)
 
 
 def recomputed(rows: DataFrame) -> DataFrame:
