@@ -12,7 +12,7 @@ code serves a batch listing and a file stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.catalogue import feed_catalogue
@@ -56,9 +56,29 @@ def resolve_feeds(landed: DataFrame) -> DataFrame:
 
 
 def latest_listing(landed: DataFrame) -> DataFrame:
-    """One row per path: its latest listing (a path listed twice is one file)."""
-    w = Window.partitionBy("path").orderBy(F.col("modification_time").desc(), F.col("length").desc())
-    return landed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    """One row per path: its latest listing (a path listed twice is one file).
+
+    The latest listing is chosen on metadata alone (path, time, length), so
+    file contents are never shuffled: the winners (one small row per file)
+    are broadcast and select the content rows with a semi-join.  Only a
+    path listed twice with the same time and length (the same file) is
+    de-duplicated by a shuffle, and only its own rows take part.
+    """
+    from clearwell.operators.failures import bounded_broadcast
+
+    meta = ["path", "modification_time", "length"]
+    winners = landed.select(*meta).groupBy("path").agg(
+        F.max(F.struct("modification_time", "length")).alias("_w")
+    ).select("path", F.col("_w.modification_time").alias("modification_time"), F.col("_w.length").alias("length"))
+    winners = bounded_broadcast(winners)
+    chosen = landed.join(winners, meta, "left_semi")
+    repeated = bounded_broadcast(
+        landed.select(*meta).join(winners, meta, "left_semi").groupBy("path").count()
+        .filter(F.col("count") > 1).select("path")
+    )
+    single = chosen.join(repeated, "path", "left_anti")
+    twice = chosen.join(repeated, "path", "left_semi").dropDuplicates(["path"])
+    return single.unionByName(twice)
 
 
 def files_with_format(landed: DataFrame) -> DataFrame:
