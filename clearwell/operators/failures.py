@@ -57,6 +57,16 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> D
     return F.broadcast(cached) if n <= max_rows else cached
 
 
+def broadcast_if_at_most(small: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Broadcast ``small`` when a count shows at most ``max_rows`` rows.
+
+    Unlike :func:`bounded_broadcast` nothing is cached, which suits cheap
+    frames (metadata) and frames over a stream's micro-batch.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
 def failed_loads(rows: DataFrame, row_failed: Column, key: str = "load_id") -> DataFrame:
     """Distinct keys of loads with at least one failing row."""
     return rows.filter(F.coalesce(row_failed, F.lit(False))).select(key).distinct()

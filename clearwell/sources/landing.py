@@ -64,15 +64,15 @@ def latest_listing(landed: DataFrame) -> DataFrame:
     path listed twice with the same time and length (the same file) is
     de-duplicated by a shuffle, and only its own rows take part.
     """
-    from clearwell.operators.failures import bounded_broadcast
+    from clearwell.operators.failures import broadcast_if_at_most
 
     meta = ["path", "modification_time", "length"]
     winners = landed.select(*meta).groupBy("path").agg(
         F.max(F.struct("modification_time", "length")).alias("_w")
     ).select("path", F.col("_w.modification_time").alias("modification_time"), F.col("_w.length").alias("length"))
-    winners = bounded_broadcast(winners)
+    winners = broadcast_if_at_most(winners)
     chosen = landed.join(winners, meta, "left_semi")
-    repeated = bounded_broadcast(
+    repeated = broadcast_if_at_most(
         landed.select(*meta).join(winners, meta, "left_semi").groupBy("path").count()
         .filter(F.col("count") > 1).select("path")
     )
