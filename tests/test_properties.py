@@ -131,3 +131,12 @@ def test_feed_coverage_counts_every_ledger_load(spark):
     folder = data_dir("sf0.001")
     total = sum(r.n_loads for r in ledger.feed_coverage(spark, folder).collect())
     assert total == Tables(spark, folder).load_ledger.count()
+
+
+def test_run_summary_from_one_pass_equals_per_job_summary(spark):
+    from clearwell.plans import runs
+
+    t = Tables(spark, data_dir("odd"))
+    assert Counter(map(tuple, runs.summaries_from_candidates(t).collect())) == Counter(
+        map(tuple, runs.job_summaries(t).collect())
+    )
