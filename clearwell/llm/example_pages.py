@@ -25,10 +25,10 @@ MAIN_PARTS = ("content", "article", "main", "post", "entry", "story", "body", "t
 
 PAGES = (
     _page(f"<nav>{_MENU}</nav>", f'<article data-main="1">{_BODY}{_TABLE}</article>', "<footer>Rights and other small print</footer>"),
-    _page(f"<header><p>A site</p>{_MENU}</header>", f'<main data-main="1">{_BODY}</main>', f"<aside><h2>More</h2><p>{_LONG}</p>{_MENU}</aside><footer><p>{_LONG}</p></footer>"),
+    _page(f"<header><h1>A site</h1><p>And its motto</p>{_MENU}</header>", f'<main data-main="1">{_BODY}</main>', f"<aside><h2>More</h2><p>{_LONG}</p>{_MENU}</aside><footer><p>{_LONG}</p></footer>"),
     _page(f'<main><article data-main="1"><header><h1>A title</h1></header>{_BODY}<aside data-main="0"><p>{_LONG}</p></aside><footer data-main="0"><p>Filed under things</p></footer></article><section class="comments"><h2>Comments</h2><article class="comment"><p>{_LONG}</p></article></section></main>'),
     _page(f'<article data-main="1"><section>{_BODY}</section><div>{_LONG}</div><div><p>{_LONG}</p></div><form data-main="0"><p>Your address</p></form><nav data-main="0">{_MENU}</nav></article>', f"<div>{_MENU}</div>"),
-    *(_page(f'<div class="{part}"><p>{_LONG}</p><div>{_LONG}</div><h3>A heading</h3>{_MENU}</div>', f'<div class="{main}" data-main="1">{_BODY}<div class="{part}" data-main="0">{_LONG}<p>{_LONG}</p></div></div>')
+    *(_page(f'<div class="{part}"><h1>A site</h1><p>{_LONG}</p><div>{_LONG}</div><h3>A heading</h3>{_MENU}</div>', f'<div class="{main}" data-main="1">{_BODY}<div class="{part}" data-main="0">{_LONG}<p>{_LONG}</p></div></div>')
       for part, main in zip(OTHER_PARTS, MAIN_PARTS * len(OTHER_PARTS))),
-    *(_page(f'<article data-main="1">{_BODY}<div class="{part}" data-main="0">Few words</div></article>', f'<section id="{part}"><p>{_LONG}</p></section>') for part in OTHER_PARTS),
+    *(_page(f'<article data-main="1">{_BODY}<div class="{part}" data-main="0">Few words</div></article>', f'<section id="{part}"><h1>A site</h1><p>{_LONG}</p></section>') for part in OTHER_PARTS),
 )

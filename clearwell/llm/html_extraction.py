@@ -10,7 +10,7 @@ learned from labelled pages by gradient ascent on their likelihood.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html import unescape
 from math import exp, log1p
@@ -131,7 +131,7 @@ def log_odds(nodes: list[Node], weights: Weights) -> tuple[list[float], list[flo
     return full, below, above
 
 
-def train(pages: tuple[str, ...], rounds: int = 150, step: float = 1.0, decay: float = 0.001) -> Weights:
+def train(pages: tuple[str, ...], rounds: int = 150, step: float = 1.5, decay: float = 0.01) -> Weights:
     """Weights from pages whose elements say by ``data-main`` (1 or 0) what they and all in them are."""
     parsed = [parse(page)[0] for page in pages]
     for nodes in parsed:
@@ -139,6 +139,7 @@ def train(pages: tuple[str, ...], rounds: int = 150, step: float = 1.0, decay: f
         for node in nodes[1:]:
             mark = MARK.search(node.rest)
             node.main = int(mark[1]) if mark else nodes[node.parent].main
+    uses = Counter(s for nodes in parsed for node in nodes for s in _signs(node))
     signs: dict[str, float] = defaultdict(float)
     theta = [0.0] * 4
     for _ in range(rounds):
@@ -154,7 +155,7 @@ def train(pages: tuple[str, ...], rounds: int = 150, step: float = 1.0, decay: f
                     for k, o in enumerate(odds):
                         pair[k] += (k == 2 * nodes[node.parent].main + node.main) - o / sum(odds)
         for s, d in slope.items():
-            signs[s] += step * (d / len(parsed) - decay * signs[s])
+            signs[s] += step * (d / uses[s] - decay * signs[s])  # so that rare names count too
         theta = [t + step * (d / sum(map(len, parsed)) - decay * t) for t, d in zip(theta, pair)]
     return dict(signs), tuple(theta)
 
