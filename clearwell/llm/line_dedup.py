@@ -145,7 +145,11 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     ``SHORTEST`` characters never count as repeats.  Documents without a
     repeat have no row.
     """
-    keys = _map_lines(documents, lambda _, lines: (lines.segments(edits).ravel(), np.tile(lines.ids(), lines.segments(edits).shape[0])), "key long, id long")
+    def keys_of(_, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+        keys = lines.segments(edits)
+        return keys.ravel(), np.tile(lines.ids(), len(keys))
+
+    keys = _map_lines(documents, keys_of, "key long, id long")
     found = saved(in_blocks(keys, BLOCK).distinct())
     wanted = _held(saved(found.select("id").distinct()))
     texts = _map_lines(documents, lambda _, lines: (lines.ids(), np.array(lines.texts, object)), "id long, line string")
