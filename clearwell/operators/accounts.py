@@ -92,7 +92,7 @@ def attach_product(txns: DataFrame, card_bins: DataFrame, pan_col: str = "numtar
     non-numeric or a missing prefix give two blanks.
     """
     prefix = F.substring(F.col(pan_col), 1, 8)
-    key = F.when(prefix.rlike("^[0-9]{8}$"), prefix.cast("bigint"))
+    key = F.when(prefix.rlike("^[0-9]+$"), prefix.cast("bigint"))
     lookup = product_lookup(card_bins)
     joined = txns.withColumn("_bin_num", key).join(
         lookup, F.col("_bin_num") == lookup["bin_num"], "left"

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.session import checkpoint_root
 
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -78,19 +77,14 @@ def fail_loads(
     out_col: str = "load_failed",
     key: str = "load_id",
     ledger: DataFrame | None = None,
-    materialize: bool = False,
 ) -> DataFrame:
     """Adds ``out_col``: True on every row of a load where any row fails.
 
     With the ledger given, the failed loads are a subset of its loads, so
     the ledger's row count bounds the broadcast without computing the set
-    first; otherwise the set itself is counted.  With ``materialize`` the
-    rows are checkpointed first, so the set of failed loads and the result
-    read the same stored rows instead of computing their lookups twice.
+    first; otherwise the set itself is counted.
+    The set reads only the columns that its lookups need.
     """
-    if materialize:
-        checkpoint_root(rows.sparkSession)
-        rows = rows.checkpoint()
     failed = failed_loads(rows, row_failed, key).withColumn("_failed", F.lit(True))
     if ledger is not None:
         failed = broadcast_by_ledger(failed, ledger)

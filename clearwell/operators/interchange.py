@@ -161,7 +161,7 @@ def attach_interchange_rate(rows: DataFrame, fee_rates: DataFrame) -> DataFrame:
     hits = F.filter(
         F.col("_ranges"), lambda r: (r["valid_from"] <= day) & (r["valid_to"] >= day)
     )
-    n = F.when(day.isNull(), F.lit(0)).otherwise(F.coalesce(F.size(hits), F.lit(0)))
+    n = F.when(day.isNull() | hits.isNull(), F.lit(0)).otherwise(F.size(hits))
     one = F.col("n_matches") == 1
     return (
         joined.withColumn("_hits", hits)

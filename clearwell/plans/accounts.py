@@ -56,13 +56,13 @@ def account_rows(t: Tables) -> DataFrame:
     """
     # Scope first, so only in-scope rows (all of finished loads) are decrypted.
     rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
-    rows = _subtyped(rows, t.card_bins)
+    # Both lookups by card come first: the clear number goes before any row is moved or stored.
+    rows = acc.attach_issuer(_subtyped(rows, t.card_bins), t.card_bins).drop("numtar_p02")
     rows = acc.attach_acquirer(rows)
     rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts), t.merchant_accounts)
-    rows = acc.attach_issuer(rows, t.card_bins)
     rows = acc.attach_tax_rates(rows, t.merchants, t.tax_rates)
     row_failed = F.col("unknown_acquirer") | F.col("account_failed") | F.col("tax_failed")
-    rows = fail_loads(rows, row_failed, ledger=t.load_ledger, materialize=True)
+    rows = fail_loads(rows, row_failed, ledger=t.load_ledger)
     ok = ~F.col("load_failed")
     new_filler = acc.patched_filler_expr()
     return (

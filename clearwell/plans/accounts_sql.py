@@ -43,7 +43,7 @@ dec AS (
 ),
 classed AS (
   SELECT d.*, {TXN_CLASS_SQL} AS cls,
-    CASE WHEN regexp_full_match(coalesce(substr(pan, 1, 8), ''), '[0-9]{{8}}')
+    CASE WHEN regexp_full_match(coalesce(substr(pan, 1, 8), ''), '[0-9]+')
           AND (SELECT count(*) FROM card_bins b WHERE b.product IS NOT NULL
                AND TRY_CAST(b.bin AS BIGINT) = TRY_CAST(substr(d.pan, 1, 8) AS BIGINT)) = 1
          THEN (SELECT min(b.product) FROM card_bins b WHERE b.product IS NOT NULL

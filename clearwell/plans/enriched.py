@@ -37,16 +37,16 @@ JOB_FLAGS = {
 def candidate_rows(t: Tables) -> DataFrame:
     """Every stored row with every job's scope flag, lookups and new values."""
     ledger = t.load_ledger
+    # Both lookups by card come first: the clear number goes before any row is moved or stored.
     rows = decrypt_card_numbers(t.clearing_txns, ledger)
+    rows = acc.attach_issuer(acc.attach_product(rows, t.card_bins), t.card_bins).drop("numtar_p02")
     for job, flag in JOB_FLAGS.items():
         rows = in_scope_flag(rows, ledger, job, flag)
     rows = en.attach_device_type(rows, t.chip_records)
     rows = en.rescale_loyalty_amounts(rows)
-    rows = acc.classify_transactions(rows)
-    rows = acc.derive_subtype(acc.attach_product(rows, t.card_bins))
+    rows = acc.derive_subtype(acc.classify_transactions(rows))
     rows = acc.attach_acquirer(rows)
     rows = acc.resolve_account(rows, acc.active_accounts(t.merchant_accounts), t.merchant_accounts)
-    rows = acc.attach_issuer(rows, t.card_bins)
     rows = acc.attach_tax_rates(rows, t.merchants, t.tax_rates)
     rows = ic.interchange_rows(rows, t.fee_rates, t.mcc_rates, t.fx_rates)
     return rows.withColumns(
@@ -73,6 +73,7 @@ def enriched_transactions(t: Tables) -> DataFrame:
     rows = candidate_rows(t).checkpoint()
     for job in JOB_FLAGS:
         rows = rows.join(_failed(rows, t.load_ledger, job), "load_id", "left")
+    rows = decrypt_card_numbers(rows, t.load_ledger)
 
     def applies(job: str) -> Column:
         return F.col(JOB_FLAGS[job]) & F.col(f"{job}_failed").isNull()

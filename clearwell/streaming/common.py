@@ -31,14 +31,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this micro-batch's partition of a state table."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Replace this micro-batch's partition of a state table, also by no rows.
+
+    A mark beside the table says that the micro-batch is finished, so that a
+    state without rows counts as the latest one.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    mark = df.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("finished"))
+    mark.write.mode("overwrite").parquet(f"{path}-finished/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -48,20 +48,21 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
         if schema:
             reader = reader.schema(schema + ", batch_id bigint")
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def state_before(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
     """The latest state partition written by a batch before ``batch_id``."""
-    df = read_batches(spark, path, schema)
-    if df is None:
+    finished = read_batches(spark, f"{path}-finished")
+    if finished is None:
         return None
-    earlier = df.filter(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id").alias("b")).first()["b"]
+    last = finished.filter(F.col("finished") < batch_id).agg(F.max("finished").alias("b")).first()["b"]
     if last is None:
         return None
-    return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+    return read_batches(spark, path, schema).filter(F.col("batch_id") == last).drop("batch_id")
 
 
 def latest_state(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

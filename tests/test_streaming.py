@@ -104,3 +104,14 @@ def test_batch_state_handler_is_exact_when_slots_arrive_late(spark):
     got = Counter(map(tuple, latest_state(spark, f"{root}/state", batch_state.BATCH_SCHEMA).collect()))
     want = Counter(map(tuple, batches.replay_batches(spark, folder).collect()))
     assert got == want
+
+
+def test_a_state_without_rows_is_the_latest(spark, tmp_path):
+    from clearwell.streaming.common import latest_state, write_batch_partition
+
+    path = str(tmp_path / "alerts")
+    assert latest_state(spark, path, "x long") is None
+    write_batch_partition(spark.range(3).toDF("x"), path, 0)
+    assert latest_state(spark, path, "x long").count() == 3
+    write_batch_partition(spark.range(0).toDF("x"), path, 1)
+    assert latest_state(spark, path, "x long").count() == 0
