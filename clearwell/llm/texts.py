@@ -36,9 +36,19 @@ def remainder(doc_id: str, parts: int) -> Column:
 
 
 def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """Up to ``size`` rows of each label, chosen by a hash of their id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+    """Up to ``size`` rows of each label, chosen by a hash of their id.
+
+    Rows beyond a label's share are left out before any are moved, so that no
+    task sorts all rows of a frequent label.
+    """
+    parts = 1 << 20
+    share = {r[label]: min(1.0, 1.3 * size / r["count"]) for r in rows.groupBy(label).count().collect()}
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    chosen = F.lit(False)
+    for value, most in share.items():
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (part < int(parts * most)))
+    order = Window.partitionBy(label).orderBy(part, "doc_id")
+    return rows.where(chosen).withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
 
 
 def fit_logistic(features: list[list[float]], labels: list[int], rounds: int = 30, ridge: float = 1e-2) -> list[float]:
