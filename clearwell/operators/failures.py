@@ -85,7 +85,18 @@ def fail_loads(
     first; otherwise the set itself is counted.
     The set reads only the columns that its lookups need.
     """
-    failed = failed_loads(rows, row_failed, key).withColumn("_failed", F.lit(True))
+    return mark_failed(rows, failed_loads(rows, row_failed, key), ledger, out_col, key)
+
+
+def mark_failed(
+    rows: DataFrame,
+    failed: DataFrame,
+    ledger: DataFrame | None = None,
+    out_col: str = "load_failed",
+    key: str = "load_id",
+) -> DataFrame:
+    """Adds ``out_col``: True on every row whose load is in ``failed`` (distinct keys)."""
+    failed = failed.withColumn("_failed", F.lit(True))
     if ledger is not None:
         failed = broadcast_by_ledger(failed, ledger)
     else:

@@ -10,6 +10,8 @@ are never shuffled to find their scope.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +116,16 @@ def in_scope_flag(txns: DataFrame, ledger: DataFrame, job: str, name: str = "in_
     return joined.withColumn(name, flag).drop("lot", "mti_set", "touched")
 
 
-def filter_job_rows(txns: DataFrame, ledger: DataFrame, job: str) -> DataFrame:
-    """(job, load_id, record_no, file_code) of every stored row a job touches."""
-    return job_rows(txns, ledger, job).select(
-        F.lit(job).alias("job"), "load_id", "record_no", "file_code"
-    )
+def filter_job_rows(txns: DataFrame, ledger: DataFrame, jobs: list[str]) -> DataFrame:
+    """(job, load_id, record_no, file_code) of every stored row each job touches.
+
+    The jobs' loads are joined together, so the rows are read once however
+    many jobs are asked for.
+    """
+    loads = reduce(DataFrame.unionByName, [
+        scoped_loads(ledger, job).select("load_id", "lot", "mti_set", "touched", F.lit(job).alias("job"))
+        for job in jobs
+    ])
+    rule = reduce(Column.__or__, [(F.col("job") == job) & row_rule(job) for job in jobs])
+    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "inner")
+    return joined.filter(rule).select("job", "load_id", "record_no", "file_code")

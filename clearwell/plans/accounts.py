@@ -16,8 +16,6 @@ broadcast.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +45,17 @@ def _subtyped(rows: DataFrame, card_bins: DataFrame) -> DataFrame:
     return acc.derive_subtype(rows)
 
 
-def account_rows(t: Tables) -> DataFrame:
+def account_rows(t: Tables, slots: DataFrame | None = None) -> DataFrame:
     """In-scope rows with every computed column of the accounts job.
 
     Adds txn_class, product, subtype, acquirer, tier, account columns,
     issuer_bank, tax rates, the new ctaabo_p48 / filler_p62 / filler_p48
-    (prefixed ``new_``) and ``load_failed``.
+    (prefixed ``new_``) and ``load_failed``.  ``slots`` (session_date,
+    process_hour) restricts the job to the loads of those slots.
     """
     # Scope first, so only in-scope rows (all of finished loads) are decrypted.
-    rows = decrypt_card_numbers(job_rows(t.clearing_txns, t.load_ledger, "accounts"), t.load_ledger)
+    scoped = job_rows(t.clearing_txns, t.load_ledger, "accounts", slots)
+    rows = decrypt_card_numbers(scoped, t.load_ledger)
     # Both lookups by card come first: the clear number goes before any row is moved or stored.
     rows = acc.attach_issuer(_subtyped(rows, t.card_bins), t.card_bins).drop("numtar_p02")
     rows = acc.attach_acquirer(rows)
@@ -197,9 +197,12 @@ def assign_accounts_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def assign_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per in-scope record: class, subtype, tier, account and rewritten columns."""
-    return assign_accounts_rows(account_rows(Tables(spark, tables_dir)))
+def assign_accounts(spark: SparkSession, tables_dir: str, slots: DataFrame | None = None) -> DataFrame:
+    """Per in-scope record: class, subtype, tier, account and rewritten columns.
+
+    ``slots`` (session_date, process_hour) restricts the job to their loads.
+    """
+    return assign_accounts_rows(account_rows(Tables(spark, tables_dir), slots))
 
 
 def settlement_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,5 +253,4 @@ def filter_job_rows(spark: SparkSession, tables_dir: str, job: str | None = None
     """Stored records the given enrichment job touches (default: every job)."""
     t = Tables(spark, tables_dir)
     jobs = [job] if job else list(JOBS)
-    parts = [filter_job_rows_op(t.clearing_txns, t.load_ledger, j) for j in jobs]
-    return reduce(DataFrame.unionByName, parts)
+    return filter_job_rows_op(t.clearing_txns, t.load_ledger, jobs)

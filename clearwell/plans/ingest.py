@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.catalogue import FORMAT_TABLES
+from clearwell.catalogue import FEED_FORMATS, FORMAT_TABLES
 from clearwell.operators import ledger as lg
 from clearwell.operators.decrypt import decrypt_rows
 from clearwell.session import checkpoint_root, work_area
@@ -115,16 +115,18 @@ def run_ingest(
     new_ledger = new_ledger.checkpoint()
     load_of_path = known.select("path", *lg.TRIPLE).join(
         new_ledger.select("load_id", *lg.TRIPLE), lg.TRIPLE, "inner"
-    ).select("path", "load_id")
+    ).select("path", "session_date", "file_code", "load_id")
+    loads = load_of_path.select("session_date", "load_id", "file_code")
 
-    records = records.join(load_of_path, "path", "inner").persist()
+    records = records.join(load_of_path.select("path", "load_id"), "path", "inner").persist()
 
     run = IngestRun(outcomes=None, ledger_path="")
     for fmt in FORMATS:
         decoded = dec.decode_records(records, fmt, keep=STAMPS)
         good = decoded.filter(~F.col("rejected")).drop("rejected")
         path = f"{store_root}/{FORMAT_TABLES[fmt]}"
-        st.write_load_partitions(good, path)
+        feeds = [feed for feed, feed_format in FEED_FORMATS.items() if feed_format == fmt]
+        st.write_load_partitions(good, path, loads.filter(F.col("file_code").isin(feeds)))
         run.table_paths[FORMAT_TABLES[fmt]] = path
 
     quarantine = with_text(records).filter(record_rejected()).select(
@@ -132,11 +134,11 @@ def run_ingest(
         F.when(F.col("short"), F.lit("short")).otherwise(F.lit("amount")).alias("reason"),
     )
     run.quarantine_path = f"{store_root}/quarantine"
-    st.write_load_partitions(quarantine, run.quarantine_path)
+    st.write_load_partitions(quarantine, run.quarantine_path, loads)
 
     outcomes = file_outcomes(files, records).checkpoint()
     changes = outcomes.filter(F.col("format").isNotNull()).join(
-        load_of_path, "path", "inner"
+        load_of_path.select("path", "load_id"), "path", "inner"
     ).select("load_id", "status", F.lit(0).alias("ordinal"))
     final_ledger = lg.set_load_status(new_ledger, changes, now)
     run.ledger_path = st.write_state(final_ledger, store_root, "load_ledger")

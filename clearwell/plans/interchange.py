@@ -19,18 +19,18 @@ from clearwell.sources.tables import Tables
 AMOUNT = ic.AMOUNT
 
 
-def scoped_rows(t: Tables) -> DataFrame:
-    return job_rows(t.clearing_txns, t.load_ledger, "interchange")
+def scoped_rows(t: Tables, slots: DataFrame | None = None) -> DataFrame:
+    return job_rows(t.clearing_txns, t.load_ledger, "interchange", slots)
 
 
-def interchange_rows(t: Tables) -> DataFrame:
+def interchange_rows(t: Tables, slots: DataFrame | None = None) -> DataFrame:
     """In-scope rows with every lookup, the split and ``load_failed``.
 
     All interchange lookups are broadcast joins of small rate tables, so the
     set of failed loads simply re-reads the in-scope rows rather than
     checkpointing them.
     """
-    rows = ic.interchange_rows(scoped_rows(t), t.fee_rates, t.mcc_rates, t.fx_rates)
+    rows = ic.interchange_rows(scoped_rows(t, slots), t.fee_rates, t.mcc_rates, t.fx_rates)
     return fail_loads(rows, F.col("row_fails"), ledger=t.load_ledger)
 
 
@@ -123,9 +123,12 @@ def split_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("load_id", "record_no", "total", "fee1", "fee2", "sign3", "fee3")
 
 
-def recompute_interchange(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewritten fees 1-3 of every in-scope record; failed loads keep theirs."""
-    rows = recomputed(interchange_rows(Tables(spark, tables_dir)))
+def recompute_interchange(spark: SparkSession, tables_dir: str, slots: DataFrame | None = None) -> DataFrame:
+    """Rewritten fees 1-3 of every in-scope record; failed loads keep theirs.
+
+    ``slots`` (session_date, process_hour) restricts the job to their loads.
+    """
+    rows = recomputed(interchange_rows(Tables(spark, tables_dir), slots))
     return rows.select(
         "load_id", "record_no", "ird",
         F.col("new_impcu1_p46").alias("impcu1_p46"),

@@ -12,7 +12,7 @@ code serves a batch listing and a file stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.catalogue import feed_catalogue
@@ -24,72 +24,71 @@ def file_name(path_col: str = "path"):
     return F.element_at(F.split(F.col(path_col), "/"), -1)
 
 
+def name_parts() -> dict[str, Column]:
+    """Feed code, session date and hour from a landed file's name; NULL where it has none."""
+    name = file_name()
+    return {
+        "file_code": F.nullif(F.regexp_extract(name, NAME_PATTERN, 1), F.lit("")),
+        "session_date": F.try_to_date(F.nullif(F.regexp_extract(name, NAME_PATTERN, 2), F.lit("")), "yyyyMMdd"),
+        "process_hour": F.nullif(F.regexp_extract(name, NAME_PATTERN, 3), F.lit("")),
+    }
+
+
 def resolve_feeds(landed: DataFrame) -> DataFrame:
     """Feed, slot, format and target table of each landed file; ``known`` flag.
 
     One row per listing row.  Unknown feeds keep their name parts with NULL
     format and target.
     """
-    name = file_name()
-    parsed = landed.select(
-        "path",
-        "modification_time",
-        F.nullif(F.regexp_extract(name, NAME_PATTERN, 1), F.lit("")).alias("file_code"),
-        F.try_to_date(F.nullif(F.regexp_extract(name, NAME_PATTERN, 2), F.lit("")), "yyyyMMdd").alias(
-            "session_date"
-        ),
-        F.nullif(F.regexp_extract(name, NAME_PATTERN, 3), F.lit("")).alias("process_hour"),
-    )
-    # The catalogue is a literal of a few rows.
+    parsed = landed.select("path", "modification_time").withColumns(name_parts())
     catalogue = F.broadcast(feed_catalogue(landed.sparkSession).drop("record_size"))
     joined = parsed.join(catalogue, "file_code", "left")
     return joined.select(
-        "path",
-        "modification_time",
-        "file_code",
-        "session_date",
-        "process_hour",
-        "format",
-        "target_table",
-        F.col("format").isNotNull().alias("known"),
+        "path", "modification_time", "file_code", "session_date", "process_hour", "format",
+        "target_table", F.col("format").isNotNull().alias("known"),
     )
 
 
 def latest_listing(landed: DataFrame) -> DataFrame:
     """One row per path: its latest listing (a path listed twice is one file).
 
-    The latest listing is chosen on metadata alone (path, time, length), so
-    file contents are never shuffled: the winners (one small row per file)
-    are broadcast and select the content rows with a semi-join.  Only a
-    path listed twice with the same time and length (the same file) is
-    de-duplicated by a shuffle, and only its own rows take part.
+    Only paths that are listed more than once need a choice, which is made on
+    metadata alone (path, time, length).  Those few paths are broadcast to
+    the listing, so file contents are read once and not shuffled.  Only a
+    path listed twice with the same time and length (the same file) has its
+    own rows shuffled to keep one of them.
     """
     from clearwell.operators.failures import broadcast_if_at_most
 
-    meta = ["path", "modification_time", "length"]
-    winners = landed.select(*meta).groupBy("path").agg(
-        F.max(F.struct("modification_time", "length")).alias("_w")
-    ).select("path", F.col("_w.modification_time").alias("modification_time"), F.col("_w.length").alias("length"))
-    winners = broadcast_if_at_most(winners)
-    chosen = landed.join(winners, meta, "left_semi")
-    repeated = broadcast_if_at_most(
-        landed.select(*meta).join(winners, meta, "left_semi").groupBy("path").count()
+    listing = F.struct("modification_time", "length")
+    several = landed.groupBy("path").agg(
+        F.max(listing).alias("_latest"), F.count(F.lit(1)).alias("_n")
+    ).filter(F.col("_n") > 1).select("path", "_latest")
+    if several.isEmpty():
+        return landed
+    several = broadcast_if_at_most(several)
+    chosen = landed.join(several, "path", "left").filter(
+        F.col("_latest").isNull() | F.col("_latest").eqNullSafe(listing)
+    ).drop("_latest")
+    repeated = (
+        landed.select("path", "modification_time", "length").join(several, "path", "inner")
+        .filter(F.col("_latest").eqNullSafe(listing)).groupBy("path").count()
         .filter(F.col("count") > 1).select("path")
     )
+    if repeated.isEmpty():
+        return chosen
+    repeated = broadcast_if_at_most(repeated)
     single = chosen.join(repeated, "path", "left_anti")
     twice = chosen.join(repeated, "path", "left_semi").dropDuplicates(["path"])
     return single.unionByName(twice)
 
 
 def files_with_format(landed: DataFrame) -> DataFrame:
-    """Latest listing of each path with feed, slot, format and record size."""
-    files = latest_listing(landed)
-    resolved = resolve_feeds(files).drop("modification_time")
-    sizes = F.broadcast(feed_catalogue(landed.sparkSession).select("format", "record_size").distinct())
-    return (
-        files.join(resolved, "path", "inner")
-        .join(sizes, "format", "left")
-    )
+    """Latest listing of each path with feed, slot, format, target table and record size."""
+    files = latest_listing(landed).withColumns(name_parts())
+    # The catalogue is a literal of a few rows.
+    catalogue = F.broadcast(feed_catalogue(landed.sparkSession))
+    return files.join(catalogue, "file_code", "left").withColumn("known", F.col("format").isNotNull())
 
 
 def read_fixed_records(landed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from clearwell.sources.layouts import LAYOUTS, TYPED_FIELDS
 
@@ -56,14 +57,21 @@ def layout_schema(fmt: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_load_partitions(rows: DataFrame, path: str) -> None:
+def write_load_partitions(rows: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Replace the partitions of the loads present in ``rows``; keep all others.
 
-    Rows are clustered by partition first, so each load is written by one
-    task as one file.
+    ``loads`` (session_date, load_id) names every load that is being loaded.
+    One of them that has no rows any more but has stored rows gets a partition with a
+    single mark, a row without a record number, which :func:`read_partitioned`
+    skips.  Rows are gathered by partition; a large load is dealt to several
+    tasks.
     """
+    if loads is not None:
+        emptied = emptied_loads(rows, path, loads)
+        if emptied is not None:
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
     (
-        rows.repartition(*PARTITION_COLUMNS)
+        rows.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -71,8 +79,25 @@ def write_load_partitions(rows: DataFrame, path: str) -> None:
     )
 
 
+def emptied_loads(rows: DataFrame, path: str, loads: DataFrame) -> DataFrame | None:
+    """Those of ``loads`` with a stored partition but no row in ``rows``; None before the first write."""
+    try:
+        stored = rows.sparkSession.read.schema("record_no bigint, session_date date, load_id bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    old = stored.select(*PARTITION_COLUMNS).distinct()
+    emptied = old.join(loads.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_semi").join(
+        rows.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_anti"
+    )
+    # Held apart from the table, which is about to be written.
+    return emptied.checkpoint()
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Stored rows of every load, without the marks of emptied loads."""
+    return spark.read.schema(schema).parquet(path).filter("record_no IS NOT NULL")
 
 
 def new_version_path(root: str, name: str) -> str:

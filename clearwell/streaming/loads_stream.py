@@ -1,8 +1,8 @@
 """Streaming ingest: every newly landed file is loaded exactly once.
 
 The landing listing is read as a file stream.  Each micro-batch takes the
-files it has not loaded before (a path that arrives again is skipped),
-registers their loads in the ledger state of the previous batch, loads
+files it has not loaded before (a path that arrives again is loaded again only
+when it was modified since), registers their loads in the ledger state of the previous batch, loads
 them like the batch ingest, and records the ledger state and the per-file
 outcomes under its own batch id.  Late files of any past slot are loaded;
 no watermark drops data.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.dates import utc_wall_clock
 from clearwell.operators import ledger as lg
+from clearwell.operators.failures import broadcast_if_at_most
 from clearwell.plans.ingest import OUTCOME_COLUMNS, run_ingest
 from clearwell.session import checkpoint_root, work_area
 from clearwell.sources.tables import Tables
@@ -35,8 +36,12 @@ def load_batch_handler(spark: SparkSession, base_ledger: DataFrame, root: str):
         done = read_batches(spark, outcomes_path)
         files = batch
         if done is not None:
-            earlier = done.filter(F.col("batch_id") < batch_id).select("path")
-            files = files.join(earlier, "path", "left_anti")
+            earlier = done.filter(F.col("batch_id") < batch_id).groupBy("path").agg(
+                F.max("modification_time").alias("_loaded")
+            )
+            files = files.join(broadcast_if_at_most(earlier), "path", "left").filter(
+                F.col("_loaded").isNull() | (F.col("modification_time") > F.col("_loaded"))
+            ).drop("_loaded")
         tz = spark.conf.get("spark.sql.session.timeZone")
         now = batch.agg(F.max(utc_wall_clock("modification_time", tz)).alias("m")).first()["m"]
         if now is None:
@@ -45,7 +50,8 @@ def load_batch_handler(spark: SparkSession, base_ledger: DataFrame, root: str):
         run = run_ingest(spark, files, ledger, f"{root}/store", now)
         new_ledger = spark.read.schema(lg.LEDGER_SCHEMA).parquet(run.ledger_path)
         write_batch_partition(new_ledger, ledger_path, batch_id)
-        write_batch_partition(run.outcomes, outcomes_path, batch_id)
+        listed = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+        write_batch_partition(run.outcomes.join(listed, "path", "left"), outcomes_path, batch_id)
 
     return handle
 
@@ -59,10 +65,10 @@ def start(spark: SparkSession, tables_dir: str, root: str) -> None:
 
 
 def final_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome row per path: the batch that loaded it."""
+    """One outcome row per path: that of the last batch that loaded it."""
     done = read_batches(spark, f"{root}/outcomes")
-    first = done.groupBy("path").agg(F.min("batch_id").alias("batch_id"))
-    return done.join(first, ["path", "batch_id"], "inner").select(*STREAM_OUTCOME_COLUMNS)
+    last = done.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+    return done.join(last, ["path", "batch_id"], "inner").select(*STREAM_OUTCOME_COLUMNS)
 
 
 def stream_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
