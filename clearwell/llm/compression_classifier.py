@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.llm.texts import fit_logistic, logistic, map_texts, remainder, sample_per_label
+from clearwell.llm.texts import fit_logistic, labelled_texts, logistic, map_texts, remainder, sample_per_label
 from clearwell.sources.tables import read_table
 
 CHUNK = 1024
@@ -85,5 +85,5 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = remainder("doc_id", 4) == 2
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
-    found = score_quality(documents, documents.join(labels, "doc_id"))
+    found = score_quality(documents, labelled_texts(documents, labels, "quality", SAMPLE))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

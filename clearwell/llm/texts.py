@@ -51,6 +51,16 @@ def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
     return rows.where(chosen).withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """``doc_id``, ``text`` and label (1 or 0) of up to ``size`` labelled ids of each label.
+
+    The ids are chosen from the labels alone, so they are few whatever the
+    corpus and no text is moved to meet its label.
+    """
+    known = labels.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+    return documents.select("doc_id", "text").join(F.broadcast(sample_per_label(known, label, size)), "doc_id")
+
+
 def fit_logistic(features: list[list[float]], labels: list[int], rounds: int = 30, ridge: float = 1e-2) -> list[float]:
     """Weights, the intercept last, by Newton's method."""
     import numpy as np

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.llm.texts import fit_logistic, logistic, remainder, sample_per_label
+from clearwell.llm.texts import fit_logistic, labelled_texts, logistic, remainder, sample_per_label
 from clearwell.sources.tables import read_table
 
 #: Greek and Cyrillic letters, digits and signs that pass for a Latin letter.
@@ -162,5 +162,6 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = remainder("doc_id", 5) == 0
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = documents.select("doc_id", toxicity_score(documents.join(labels, "doc_id"))("text").alias("score"))
+    score = toxicity_score(labelled_texts(documents, labels, "toxic", SAMPLE))
+    scored = documents.select("doc_id", score("text").alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

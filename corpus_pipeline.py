@@ -14,7 +14,8 @@ from clearwell.llm.decontamination import remove_contaminated
 from clearwell.llm.line_dedup import remove_repeated_lines
 from clearwell.llm.minhash_dedup import keep_one_of_each
 from clearwell.llm.sentencepiece_fst import default_model, encode_documents, read_pieces
-from clearwell.llm.toxicity import remove_toxic
+from clearwell.llm.texts import labelled_texts
+from clearwell.llm.toxicity import SAMPLE, remove_toxic
 from clearwell.session import work_area
 from clearwell.sources.tables import read_table
 
@@ -22,8 +23,8 @@ from clearwell.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the lexicon does not reject; it learns from the labelled ones among all documents."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return remove_toxic(docs, labelled)
+    documents = read_table(spark, tables_dir, "documents")
+    return remove_toxic(docs, labelled_texts(documents, labels, "toxic", SAMPLE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
