@@ -161,10 +161,10 @@ def train(pages: tuple[str, ...], rounds: int = 150, step: float = 1.5, decay: f
 
 
 def main_text(html: str | None, weights: Weights) -> str:
-    """Blocks that are content, one to a line."""
+    """Blocks that are content, in page order, with an empty line between them."""
     nodes, texts = parse(html or "")
     full, _, _ = log_odds(nodes, weights)
-    return "\n".join(text for i, text in texts if full[i] >= 0)
+    return "\n\n".join(text for i, text in texts if full[i] >= 0)
 
 
 @lru_cache(maxsize=1)

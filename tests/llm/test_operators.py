@@ -177,5 +177,5 @@ def test_main_text_leaves_out_what_is_around_it():
         '<nav><ul><li><a href="/">Home</a></li></ul></nav><script>var x = "<p>no</p>";</script><article><h1>A &amp; B</h1><p>First\n  part<br>here.'
         '<p>Second.</p><div class="advert">Buy</div></article><div class="comments"><p>I like it</p></div><footer>Small print</footer>')
     weights = html_extraction.default_weights()
-    assert html_extraction.main_text(page, weights) == "A & B\nFirst part here.\nSecond."
+    assert html_extraction.main_text(page, weights) == "A & B\n\nFirst part here.\n\nSecond."
     assert html_extraction.main_text(None, weights) == html_extraction.main_text("", weights) == ""
