@@ -15,6 +15,11 @@ def _page(*parts: str) -> str:
     return "<html><head></head><body>" + "".join(parts) + "</body></html>"
 
 
+def _plain(*parts: str) -> str:
+    """A page whose body is the article, with nothing around it."""
+    return '<html data-main="1"><head></head><body>' + "".join(parts) + "</body></html>"
+
+
 #: Words that name parts of a page in class names, ids and roles.
 OTHER_PARTS = (
     "nav", "menu", "navigation", "navbar", "breadcrumb", "breadcrumbs", "header", "masthead", "banner", "footer", "copyright", "sidebar", "aside",
@@ -28,6 +33,11 @@ PAGES = (
     _page(f"<header><h1>A site</h1><p>And its motto</p>{_MENU}</header>", f'<main data-main="1">{_BODY}</main>', f"<aside><h2>More</h2><p>{_LONG}</p>{_MENU}</aside><footer><p>{_LONG}</p></footer>"),
     _page(f'<main><article data-main="1"><header><h1>A title</h1></header>{_BODY}<aside data-main="0"><p>{_LONG}</p></aside><footer data-main="0"><p>Filed under things</p></footer></article><section class="comments"><h2>Comments</h2><article class="comment"><p>{_LONG}</p></article></section></main>'),
     _page(f'<article data-main="1"><section>{_BODY}</section><div>{_LONG}</div><div><p>{_LONG}</p></div><form data-main="0"><p>Your address</p></form><nav data-main="0">{_MENU}</nav></article>', f"<div>{_MENU}</div>"),
+    *(_page(f'<div class="{part}"><p>Few words</p></div><header>{_LINK}</header>', f'<main data-main="1"><h1>A title</h1><p>{_LONG}</p><section class="comments" data-main="0"><h3>Comments</h3><div class="comment"><p>{_LONG}</p></div></section></main>', "<footer>Small print</footer>")
+      for part in ("cookie", "notice", "banner", "sidebar")),
+    *(_plain(f'<{tag} data-main="0">{_MENU}</{tag}>', f"<div><h1>A title</h1>{f'<p>{_LONG}</p>' * n}</div>", '<footer data-main="0">Small print</footer>') for tag in ("nav", "header", "aside") for n in (1, 2, 4)),
+    *(_plain(f"<p>{_LONG}</p>" * n) for n in (1, 2, 4, 8)),
+    *(_plain("<h1>A title</h1>", f"<p>{_LONG}</p>" * n, '<footer data-main="0">Small print</footer>') for n in (1, 2, 4, 8)),
     *(_page(f'<div class="{part}"><h1>A site</h1><p>{_LONG}</p><div>{_LONG}</div><h3>A heading</h3>{_MENU}</div>', f'<div class="{main}" data-main="1">{_BODY}<div class="{part}" data-main="0">{_LONG}<p>{_LONG}</p></div></div>')
       for part, main in zip(OTHER_PARTS, MAIN_PARTS * len(OTHER_PARTS))),
     *(_page(f'<article data-main="1">{_BODY}<div class="{part}" data-main="0">Few words</div></article>', f'<section id="{part}"><h1>A site</h1><p>{_LONG}</p></section>') for part in OTHER_PARTS),

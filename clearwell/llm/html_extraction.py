@@ -26,6 +26,8 @@ BLOCKS = frozenset(
     "blockquote pre form fieldset figure figcaption address details summary hr center dialog menu".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = "script style noscript template svg iframe object textarea select button title canvas audio video math".split()
+#: Elements that every page has, so that they say nothing.
+FRAME = frozenset(["", "html", "head", "body"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element that begins ends an open one of these.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -99,7 +101,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
 def _signs(node: Node) -> list[str]:
     """What speaks for or against a node."""
-    found = [node.tag]
+    found = [] if node.tag in FRAME else [node.tag]
     if "=" in node.rest:
         names = " ".join("".join(m) for m in NAMES.findall(node.rest))
         found += {"." + w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
