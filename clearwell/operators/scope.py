@@ -108,6 +108,13 @@ def job_rows(
     return joined.filter(row_rule(job)).drop("lot", "mti_set", "touched")
 
 
+def untouched_rows(txns: DataFrame, ledger: DataFrame, job: str, slots: DataFrame | None = None) -> DataFrame:
+    """Stored rows of a job's loads that the job does not touch, all columns."""
+    loads = scoped_loads(ledger, job, slots).select("load_id", "lot", "mti_set", "touched")
+    joined = txns.join(broadcast_by_ledger(loads, ledger), "load_id", "inner")
+    return joined.filter(~row_rule(job)).drop("lot", "mti_set", "touched")
+
+
 def in_scope_flag(txns: DataFrame, ledger: DataFrame, job: str, name: str = "in_scope") -> DataFrame:
     """All stored rows, with a boolean column saying whether ``job`` touches it."""
     loads = scoped_loads(ledger, job).select("load_id", "lot", "mti_set", "touched")

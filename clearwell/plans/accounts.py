@@ -26,7 +26,11 @@ from clearwell.operators.failures import fail_loads
 from clearwell.operators.ledger import positions
 from clearwell.operators.lookups import lookup_cardinality as lookup_cardinality_op
 from clearwell.operators.scope import filter_job_rows as filter_job_rows_op
-from clearwell.operators.scope import job_rows
+from clearwell.operators.scope import job_rows, scoped_loads
+from clearwell.operators.storage import replace_account_exceptions
+from clearwell.plans.stored_jobs import store_job
+from clearwell.session import work_area
+from clearwell.sources.store import write_state
 from clearwell.sources.tables import Tables
 
 EXCEPTION_COLUMNS = [
@@ -184,25 +188,52 @@ def override_deposit_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("load_id", "record_no", F.col("new_ctaabo_p48").alias("ctaabo_p48"))
 
 
-def assign_accounts_rows(rows: DataFrame) -> DataFrame:
-    ok = ~F.col("load_failed")
-    return rows.select(
-        "load_id", "record_no", "txn_class", "subtype",
-        F.when(ok, F.col("tier")).alias("tier"),
-        F.when(ok, F.col("account_id")).alias("account_id"),
-        F.col("new_ctaabo_p48").alias("ctaabo_p48"),
-        F.col("new_filler_p62").alias("filler_p62"),
-        F.col("new_filler_p48").alias("filler_p48"),
-        "load_failed",
-    )
+ASSIGNED = [
+    "load_id", "record_no", "txn_class", "subtype", "tier", "account_id", "ctaabo_p48", "filler_p62",
+    "filler_p48", "load_failed",
+]
 
 
-def assign_accounts(spark: SparkSession, tables_dir: str, slots: DataFrame | None = None) -> DataFrame:
+def assigned_rows(t: Tables, slots: DataFrame | None = None) -> DataFrame:
+    """In-scope rows with the job's values in the stored columns' places."""
+    rows = account_rows(t, slots)
+    ok = ~F.col("load_failed")
+    return rows.withColumns({
+        "tier": F.when(ok, F.col("tier")),
+        "account_id": F.when(ok, F.col("account_id")),
+        "ctaabo_p48": F.col("new_ctaabo_p48"),
+        "filler_p62": F.col("new_filler_p62"),
+        "filler_p48": F.col("new_filler_p48"),
+    })
+
+
+def assign_accounts(
+    spark: SparkSession, tables_dir: str, slots: DataFrame | None = None, exceptions: DataFrame | None = None,
+    root: str | None = None,
+) -> DataFrame:
     """Per in-scope record: class, subtype, tier, account and rewritten columns.
 
     ``slots`` (session_date, process_hour) restricts the job to their loads.
+    Under ``root`` the job stores its loads' rows, the account exceptions
+    (those given, with the rows of its loads replaced) and a report of errors
+    by load.
     """
-    return assign_accounts_rows(account_rows(Tables(spark, tables_dir), slots))
+    t = Tables(spark, tables_dir)
+    root = root or work_area(spark, "accounts")
+    stored = store_job(t, "accounts", assigned_rows(t, slots), [*ASSIGNED, "tax_miss"], root, slots)
+    unassigned = unassigned_rows(stored)
+    if exceptions is not None:
+        loads = scoped_loads(t.load_ledger, "accounts", slots)
+        unassigned = replace_account_exceptions(exceptions, unassigned, loads)
+    write_state(unassigned, root, "account_exceptions")
+    ok = ~F.col("load_failed")
+    report = stored.groupBy("load_id").agg(
+        F.max("load_failed").alias("load_failed"),
+        F.count_if(ok & (F.col("tier") == 0)).alias("without_account"),
+        F.count_if(ok & F.col("tax_miss")).alias("without_tax_rate"),
+    )
+    write_state(report, root, "accounts_report")
+    return stored.select(*ASSIGNED)
 
 
 def settlement_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clearwell.catalogue import FEED_FORMATS, FORMAT_TABLES
 from clearwell.operators import ledger as lg
 from clearwell.operators.decrypt import decrypt_rows
+from clearwell.operators.storage import replace_loads
 from clearwell.session import checkpoint_root, work_area
 from clearwell.sources import decode as dec
 from clearwell.sources import store as st
@@ -167,9 +168,13 @@ def read_fixed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("path", "record_no", "record", "short")
 
 
+def decode_records_of(t: Tables, fmt: str) -> DataFrame:
+    """Landed records of one format with their feed and session date, rejected ones marked."""
+    return dec.decode_records(read_records_op(t.landed_files), fmt, keep=("file_code", "session_date"))
+
+
 def _decoded(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
-    records = read_records_op(Tables(spark, tables_dir).landed_files)
-    return dec.decode_records(records, fmt).drop("rejected")
+    return decode_records_of(Tables(spark, tables_dir), fmt).drop("rejected", "file_code", "session_date")
 
 
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,8 +260,8 @@ def ingest_landing_folder(
 def restart_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload every started-or-failed load that has a landed file.
 
-    Stored rows of those loads are counted (they are replaced by the reload's
-    partition overwrite), the file is loaded again and the ledger status set.
+    The file is loaded again and the ledger status set.  The tables are stored
+    anew with the loaded rows in place of all rows those loads had.
     """
     t = Tables(spark, tables_dir)
     redo = t.load_ledger.filter(F.col("status").isin("I", "E"))
@@ -270,9 +275,12 @@ def restart_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = stored.join(redo.select("load_id"), "load_id", "left_semi").groupBy("load_id").agg(
         F.count(F.lit(1)).alias("rows_removed")
     )
-    run = run_ingest(
-        spark, t.landed_files, t.load_ledger, work_area(spark, "store"), _landing_time(t), loads_filter=redo
-    )
+    root = work_area(spark, "store")
+    run = run_ingest(spark, t.landed_files, t.load_ledger, root, _landing_time(t), loads_filter=redo)
+    for name, fmt in (("clearing_txns", "EXMX"), ("chip_records", "OTRO"), ("batch_close_msgs", "AX02")):
+        table = getattr(t, name)
+        loaded = st.read_partitioned(spark, run.table_paths[name], st.layout_schema(fmt)).select(*table.columns)
+        st.write_state(replace_loads(table, loaded, redo), root, f"{name}_restarted")
     outcome = run.outcomes.select(*lg.TRIPLE, F.col("loaded").alias("rows_loaded"), "status")
     return (
         redo.join(outcome, lg.TRIPLE, "inner")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from clearwell.operators import interchange as ic
 from clearwell.operators.failures import fail_loads
 from clearwell.operators.scope import job_rows
+from clearwell.plans.stored_jobs import store_job
+from clearwell.session import work_area
+from clearwell.sources.store import write_state
 from clearwell.sources.tables import Tables
 
 AMOUNT = ic.AMOUNT
@@ -123,32 +126,41 @@ def split_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("load_id", "record_no", "total", "fee1", "fee2", "sign3", "fee3")
 
 
-def recompute_interchange(spark: SparkSession, tables_dir: str, slots: DataFrame | None = None) -> DataFrame:
+RECOMPUTED = ["load_id", "record_no", "ird", "impcu1_p46", "impcu2_p46", "sigcu3_p46", "impcu3_p46", "load_failed"]
+
+
+def recompute_interchange(
+    spark: SparkSession, tables_dir: str, slots: DataFrame | None = None, root: str | None = None
+) -> DataFrame:
     """Rewritten fees 1-3 of every in-scope record; failed loads keep theirs.
 
     ``slots`` (session_date, process_hour) restricts the job to their loads.
+    Under ``root`` the job stores its loads' rows, and the failed loads with
+    their first failing lookup.
     """
-    rows = recomputed(interchange_rows(Tables(spark, tables_dir), slots))
-    return rows.select(
-        "load_id", "record_no", "ird",
-        F.col("new_impcu1_p46").alias("impcu1_p46"),
-        F.col("new_impcu2_p46").alias("impcu2_p46"),
-        F.col("new_sigcu3_p46").alias("sigcu3_p46"),
-        F.col("new_impcu3_p46").alias("impcu3_p46"),
-        "load_failed",
-    )
+    t = Tables(spark, tables_dir)
+    root = root or work_area(spark, "interchange")
+    rows = recomputed(interchange_rows(t, slots))
+    rows = rows.withColumns({c: F.col(f"new_{c}") for c in RECOMPUTED if f"new_{c}" in rows.columns})
+    stored = store_job(t, "interchange", rows, [*RECOMPUTED, "row_fails", "failed_lookup"], root, slots)
+    write_state(first_failures(stored), root, "interchange_failures")
+    return stored.select(*RECOMPUTED)
 
 
-def interchange_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_failures(rows: DataFrame) -> DataFrame:
     """Failed loads with their first failing record and lookup."""
-    rows = interchange_rows(Tables(spark, tables_dir)).filter(F.col("row_fails"))
     first = F.min(F.struct("record_no", "failed_lookup"))
-    return rows.groupBy("load_id", "file_code").agg(first.alias("_first"), F.count(F.lit(1)).alias("failing_rows")).select(
+    return rows.filter("row_fails").groupBy("load_id", "file_code").agg(first.alias("_first"), F.count(F.lit(1)).alias("failing_rows")).select(
         "load_id", "file_code", F.col("_first.record_no").alias("first_record_no"),
         F.col("_first.failed_lookup").alias("failed_lookup"), "failing_rows",
     )
 
 
+def interchange_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed loads with their first failing record and lookup."""
+    return first_failures(interchange_rows(Tables(spark, tables_dir)))
+
+
 def interchange_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load: old and new fee totals and records that break the balance law.
 

@@ -19,6 +19,8 @@ from clearwell.operators import ledger as lg
 from clearwell.operators.scope import select_loads as select_loads_op
 from clearwell.sources.landing import resolve_feeds
 from clearwell.functions.dates import utc_wall_clock
+from clearwell.session import work_area
+from clearwell.sources.store import write_state
 from clearwell.sources.tables import Tables
 
 
@@ -83,12 +85,14 @@ def load_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_loads(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """New ledger after registering every landed file's load (get-or-create).
 
-    ``now`` defaults to the time the latest file landed.
+    ``now`` defaults to the time the latest file landed.  The new ledger is
+    stored at a new location.
     """
     t = Tables(spark, tables_dir)
     now = now or latest_landing_time(t)
     arrivals = resolve_feeds(t.landed_files).filter(F.col("known"))
-    return lg.register_loads(t.load_ledger, arrivals, now)
+    path = write_state(lg.register_loads(t.load_ledger, arrivals, now), work_area(spark, "ledger"), "load_ledger")
+    return spark.read.parquet(path)
 
 
 def set_load_status(

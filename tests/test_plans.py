@@ -3,12 +3,13 @@
 import pytest
 
 from clearwell.plans import accounts, interchange
+from clearwell.sources.tables import Tables
 from tests.helpers import data_dir
 
 
-@pytest.mark.parametrize("job", [accounts.assign_accounts, interchange.recompute_interchange])
+@pytest.mark.parametrize("job", [accounts.assigned_rows, interchange.interchange_rows])
 def test_no_python_udf_or_cartesian_product(spark, job):
-    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = job(Tables(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
