@@ -6,6 +6,7 @@ unchanged in each near line, and close to its place.  Each line therefore
 looks for the segments of lines of its own length and a little shorter.  Lines
 that find each other are compared by edit distance, in bits that stand for the
 diagonals near the main one.  Of each class of near lines the first stays.
+Short lines are near only to their exact repeats.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from clearwell.llm.links import classes, in_blocks, link_similar, pairs_in_blocks, saved
 from clearwell.sources.tables import read_table
 
-#: Edits between near lines; characters under which a line may repeat.
+#: Edits between near lines; characters under which no edit is allowed.
 EDITS, SHORTEST = 2, 40
 #: Lines of one segment that meet in one task.
 BLOCK = 1000
@@ -38,7 +39,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 class Lines:
     """Stripped lines of a text that are long enough, with hashes of any part of them."""
 
-    def __init__(self, text: str | None, shortest: int = SHORTEST):
+    def __init__(self, text: str | None, shortest: int = 1):
         every = [line.strip() for line in (text or "").split("\n")]
         self.numbers = [i for i, line in enumerate(every) if len(line) >= shortest]
         self.texts = [every[i] for i in self.numbers]
@@ -119,11 +120,11 @@ def _similar_lines(edits: int):
     return similar
 
 
-def _map_lines(documents: DataFrame, make, schema: str) -> DataFrame:
+def _map_lines(documents: DataFrame, make, schema: str, shortest: int = 1) -> DataFrame:
     """One Arrow batch of lines for each batch of documents."""
     def run(batches):
         for batch in batches:
-            parts = [make(doc_id, Lines(text)) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
+            parts = [make(doc_id, Lines(text, shortest)) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
             for start in range(0, len(parts), 500):
                 columns = [np.concatenate(c) for c in zip(*parts[start : start + 500])]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
@@ -142,17 +143,17 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
     Lines are compared without white space at their ends.  Lines come in the
     order of ``doc_id`` and then of their number.  Lines of fewer than
-    ``SHORTEST`` characters never count as repeats.  Documents without a
-    repeat have no row.
+    ``SHORTEST`` characters repeat only equal ones, and blank lines none.
+    Documents without a repeat have no row.
     """
     def keys_of(_, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         keys = lines.segments(edits)
         return keys.ravel(), np.tile(lines.ids(), len(keys))
 
-    keys = _map_lines(documents, keys_of, "key long, id long")
+    keys = _map_lines(documents, keys_of, "key long, id long", SHORTEST)
     found = saved(in_blocks(keys, BLOCK).distinct())
     wanted = _held(saved(found.select("id").distinct()))
-    texts = _map_lines(documents, lambda _, lines: (lines.ids(), np.array(lines.texts, object)), "id long, line string")
+    texts = _map_lines(documents, lambda _, lines: (lines.ids(), np.array(lines.texts, object)), "id long, line string", SHORTEST)
     texts = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
     alike = classes(link_similar(found.join(texts, "id"), _similar_lines(edits)))
 

@@ -127,7 +127,14 @@ def test_only_the_first_of_near_lines_stays(spark):
     line = "This line of more than forty characters stands in many places."
     rows = [(1, f"first\n{line}\nend", "a"), (2, f" {line.replace('many', 'mny')} \nown", "b"), (3, None, "c"), (4, "", "d"), (5, "short\nshort", "e"), (6, f"{line}\n{line}", "f")]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, repeats_of string"))
-    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "own", 3: None, 4: "", 5: "short\nshort", 6: ""}
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "own", 3: None, 4: "", 5: "short", 6: ""}
+
+
+def test_equal_lines_of_any_length_go(spark):
+    text = "Ha!\n\nA line of more than forty characters, as most lines are.\n\nSo be it."
+    rows = [(1, text), (2, text), (3, "So be it\nHa! "), (4, "\n\n")]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in out.collect()} == {1: (text, 0), 2: ("\n", 3), 3: ("So be it", 1), 4: ("\n\n", 0)}
 
 
 def test_toxic_words_are_found_in_disguise():
