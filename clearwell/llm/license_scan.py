@@ -1,7 +1,8 @@
 """Find licence notices in documents by exact set containment.
 
-Every line of a document is a block of distinct words.  A block matches a
-notice when it holds at least a given share of the notice's distinct words.
+Every line of a document is a block of distinct words, and so is every run of
+words as long as a notice, since notices are often wrapped over lines.  A block
+matches a notice when it holds at least a given share of its distinct words.
 The search is a set-similarity join: words are ordered by their frequency in
 all documents, the rarest first; a match must share one of the notice's
 first words (prefix filter), have enough words (length filter) and have
@@ -33,6 +34,7 @@ NOTICES = (
     ("all-rights-reserved", "All rights reserved"),
 )
 CONTAINMENT = 0.9
+MATCHES = "array<struct<label:string,containment:double>>"
 
 
 
@@ -83,11 +85,39 @@ def _phrase_at(words: Column, ends: Column, parts: list[str], label: str) -> Col
     return F.transform(found, lambda i: F.struct((i - n + 1).alias("start"), F.lit(label).alias("label")))
 
 
+def _wrapped_notices(words: Column, notices, index: list) -> Column:
+    """Array of (label, containment) of each notice that a run of as many words matches.
+
+    Only runs around one of the notice's first words are looked at.
+    """
+    lengths = {tuple(sorted(_notice_words(n))): len("".join(c if c.isalnum() else " " for c in n).split()) for _, n in notices}
+    known = F.array(*[
+        F.struct(F.lit(r["word"]).alias("word"), F.lit(r["label"]).alias("label"), F.lit(r["needed"]).alias("needed"),
+                 F.lit(lengths[tuple(sorted(r["notice_words"]))]).alias("length"), F.array(*map(F.lit, r["notice_words"])).alias("words"))
+        for r in index])
+
+    def matches(i: Column) -> Column:
+        def held(notice: Column, start: Column, length: Column) -> Column:
+            return F.size(F.array_intersect(notice["words"], F.slice(words, F.greatest(start, F.lit(0)) + 1, length)))
+
+        def most(notice: Column) -> Column:
+            starts = F.sequence(F.greatest(i - notice["length"] + 1, F.lit(0)), i)
+            return F.array_max(F.transform(starts, lambda start: held(notice, start, notice["length"])))
+
+        near = F.filter(known, lambda n: (n["word"] == F.get(words, i)) & (held(n, i - n["length"] + 1, 2 * n["length"] - 1) >= n["needed"]))
+        found = F.transform(near, lambda n: F.struct(n["label"], most(n), n["needed"], F.size(n["words"]))).cast("array<struct<label:string,held:int,needed:int,size:int>>")
+        found = F.filter(found, lambda f: f["held"] >= f["needed"])
+        return F.transform(found, lambda f: F.struct(f["label"], f["held"] / f["size"])).cast(MATCHES)
+
+    first = sorted({r["word"] for r in index})
+    return F.array_distinct(F.flatten(F.transform(positions(words, lambda w: w.isin(first)), matches)))
+
+
 def scan_licenses(documents: DataFrame, notices=NOTICES, phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT) -> DataFrame:
     """One row per document: (doc_id, n_words, places, notices).
 
     ``places`` holds (start, label) of each phrase, ``notices`` holds (label,
-    containment) of each notice that some line matches.  Both are empty for
+    containment) of each notice that some line or run of words matches.  Both are empty for
     a text without a licence, an empty text and NULL.  Repeated rows each
     give their own row, and other columns are ignored.  The notices are a
     short list that every task holds.
@@ -98,20 +128,24 @@ def scan_licenses(documents: DataFrame, notices=NOTICES, phrases: dict[str, str]
     index = _prefix_index(spark, notices, order, containment)
     fewest = min(-int(-containment * len(_notice_words(n)) // 1) for _, n in notices)
     known = F.array(*[F.lit(w) for w in order])
-    rare = F.array(*[F.lit(r["word"]) for r in index.select("word").distinct().collect()])
+    firsts = index.collect()
+    rare = F.array(*[F.lit(w) for w in sorted({r["word"] for r in firsts})])
+    none = F.array().cast(MATCHES)
 
     words = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", split_words(F.col("text")).alias("w"))
     shared = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(known, split_words(line)))
     shared = F.filter(shared, lambda block: (F.size(block) >= fewest) & F.arrays_overlap(block, rare))
     blocks = words.select(
         "doc_id", "row", F.size("w").alias("total"), phrase_places(F.col("w"), phrases).alias("places"),
+        F.when(F.arrays_overlap("w", rare), _wrapped_notices(F.col("w"), notices, firsts)).otherwise(none).alias("wrapped"),
         F.explode_outer(F.when(F.arrays_overlap("w", rare), shared)).alias("block"))
     tokens = blocks.select("*", F.posexplode_outer("block").alias("at", "word"))
     candidates = tokens.join(F.broadcast(index), "word", "left")
     overlap = F.size(F.array_intersect("block", "notice_words"))
     possible = (F.size("block") >= F.col("needed")) & (F.least(F.size("block") - F.col("at"), F.col("after") + 1) + F.col("at") >= F.col("needed"))
     match = F.when(possible & (overlap >= F.col("needed")), F.struct("label", (overlap / F.col("notice_size")).alias("containment")))
-    return candidates.groupBy("row", "doc_id", F.col("total").alias("n_words"), "places").agg(F.collect_set(match).cast("array<struct<label:string,containment:double>>").alias("notices")).drop("row")
+    found = candidates.groupBy("row", "doc_id", F.col("total").alias("n_words"), "places", "wrapped").agg(F.collect_set(match).cast(MATCHES).alias("notices"))
+    return found.select("doc_id", "n_words", "places", F.array_union("notices", "wrapped").alias("notices"))
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:

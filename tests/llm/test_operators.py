@@ -104,6 +104,15 @@ def test_license_phrases_and_notices(spark):
     assert found[3] == found[4] == found[5] == ([], set())
 
 
+def test_license_notices_wrapped_over_lines_are_found(spark):
+    rows = [
+        "Copyright\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\")",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:",
+        "All\nrights reserved", "all of them\nhave rights that are\nreserved"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert {r.doc_id: {n.label for n in r.notices} for r in found.collect()} == {0: {"mit"}, 1: {"bsd"}, 2: {"all-rights-reserved"}, 3: set()}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
