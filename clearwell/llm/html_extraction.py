@@ -25,7 +25,9 @@ BLOCKS = frozenset(
     "html head body main article section div nav header footer aside p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "blockquote pre form fieldset figure figcaption address details summary hr center dialog menu".split())
 #: Elements whose text is never shown as text of the page.
-HIDDEN = "script style noscript template svg iframe object textarea select button title canvas audio video math".split()
+HIDDEN = "script style noscript template svg iframe object textarea select button title canvas audio video annotation annotation-xml".split()
+#: Those of them that a slash at the end of their tag completes.
+CLOSABLE = "svg annotation annotation-xml".split()
 #: Elements that every page has, so that they say nothing.
 FRAME = frozenset(["", "html", "head", "body"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -33,7 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:" + "|".join(CLOSABLE) + r")(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MARK = re.compile(r"\bdata-main\s*=\s*\"?([01])")

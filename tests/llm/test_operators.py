@@ -195,3 +195,10 @@ def test_main_text_leaves_out_what_is_around_it():
     weights = html_extraction.default_weights()
     assert html_extraction.main_text(page, weights) == "A & B\n\nFirst part here.\n\nSecond."
     assert html_extraction.main_text(None, weights) == html_extraction.main_text("", weights) == ""
+
+
+def test_hidden_elements_hide_only_their_own_text():
+    page = (
+        '<article><p>Before <svg class="a>b" width="1"/>one <video-player>two</video-player> <button-group>three</button-group> <svg><text>no</text></svg>'
+        '<math><mi>x</mi><mo>=</mo><mn>4</mn><annotation encoding="tex">no</annotation></math> after.</p><p>The last paragraph.</p></article>')
+    assert html_extraction.main_text(page, html_extraction.default_weights()) == "Before one two three x=4 after.\n\nThe last paragraph."
