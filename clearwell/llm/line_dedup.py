@@ -151,7 +151,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         return keys.ravel(), np.tile(lines.ids(), len(keys))
 
     keys = _map_lines(documents, keys_of, "key long, id long", SHORTEST)
-    found = saved(in_blocks(keys, BLOCK).distinct())
+    found = saved(in_blocks(keys.distinct(), BLOCK))
     wanted = _held(saved(found.select("id").distinct()))
     texts = _map_lines(documents, lambda _, lines: (lines.ids(), np.array(lines.texts, object)), "id long, line string", SHORTEST)
     texts = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
@@ -159,9 +159,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
     places = _map_lines(documents, lambda doc_id, lines: (lines.ids(), np.full(len(lines.numbers), doc_id, np.int64), np.array(lines.numbers, np.int32)), "id long, doc_id long, number int")
     named = places.join(_held(alike), "id", "left").select(F.coalesce("class", "id").alias("class"), F.struct("doc_id", "number").alias("place"))
-    named = named.repartition("class")
     first = named.groupBy("class").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
-    later = named.join(first, "class").where("place <> first")
+    later = named.join(_held(saved(first)), "class").where("place <> first")
     return later.groupBy("place.doc_id").agg(F.collect_set("place.number").alias("repeats"))
 
 

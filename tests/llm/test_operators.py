@@ -12,7 +12,7 @@ import pytest
 
 from clearwell.llm import compression_rules, decontamination, html_extraction, language_id, license_scan, line_dedup, minhash_dedup, toxicity
 from clearwell.llm.compression_classifier import score_quality
-from clearwell.llm.links import classes
+from clearwell.llm.links import classes, in_blocks
 
 SCHEMA = "doc_id long, text string, row long, w string, id long, n_words int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "vo", "Zé") for b in ("n", "st", "r", "lla", "ck", "dor")]
@@ -146,6 +146,15 @@ def test_equal_lines_of_any_length_go(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in out.collect()} == {1: (text, 0), 2: ("\n", 3), 3: ("So be it", 1), 4: ("\n\n", 0)}
 
 
+def test_copies_of_a_line_meet_others_once(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(line_dedup, "in_blocks", lambda rows, size: met.append((rows.count(), rows.distinct().count())) or in_blocks(rows, size))
+    line = "This line of more than forty characters stands in many places."
+    rows = spark.createDataFrame([(i, line) for i in range(50)] + [(50, line + "!")], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect()} == set(range(1, 51))
+    assert met[0][0] == met[0][1]
+
+
 def test_toxic_words_are_found_in_disguise():
     clean = ["a fine day with friends"] * 30
     lexicon, curve = toxicity.train([f"you are a {w} again" for w in ("idiot", "scum", "glorph") for _ in range(8)], clean)
