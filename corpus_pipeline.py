@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier place has; one that had no other line goes."""
     cleaned = remove_repeated_lines(docs)
-    emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"(?U)[^\s\x1C-\x1F]")
     cleaned = cleaned.where(~F.coalesce(emptied, F.lit(False))).drop("n_removed")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -13,6 +13,7 @@ import pytest
 from clearwell.llm import compression_rules, decontamination, html_extraction, language_id, license_scan, line_dedup, minhash_dedup, toxicity
 from clearwell.llm.compression_classifier import score_quality
 from clearwell.llm.links import classes, in_blocks
+from corpus_pipeline import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, row long, w string, id long, n_words int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "vo", "Zé") for b in ("n", "st", "r", "lla", "ck", "dor")]
@@ -155,6 +156,12 @@ def test_copies_of_a_line_meet_others_once(spark, monkeypatch):
     assert met[0][0] == met[0][1]
 
 
+def test_a_copy_with_blank_lines_leaves_nothing(spark):
+    text = "One paragraph.\n\nAnother one.\n\u00a0\nThe last one."
+    rows = spark.createDataFrame([(1, text), (2, text), (3, " \n"), (4, None)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(spark, rows, "").collect()} == {1, 3, 4}
+
+
 def test_toxic_words_are_found_in_disguise():
     clean = ["a fine day with friends"] * 30
     lexicon, curve = toxicity.train([f"you are a {w} again" for w in ("idiot", "scum", "glorph") for _ in range(8)], clean)
