@@ -28,11 +28,50 @@ REMEMBERED = 300_000
 Piece = tuple[str, float]
 
 
+def _fields(message: bytes) -> dict[int, int | bytes]:
+    """The last value of each field of a protocol buffer message, by number."""
+    at, out = 0, {}
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at, value, shift = at + 1, value | (byte & 127) << shift, shift + 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        tag = number()
+        if tag & 7 == 0:
+            out[tag >> 3] = number()
+        else:
+            size = {1: 8, 5: 4}.get(tag & 7) or number()
+            out[tag >> 3] = message[at : at + size]
+            at += size
+    return out
+
+
+def _check_settings(model: bytes) -> None:
+    """Refuse a model whose ids the transducer would not give."""
+    parts = _fields(model)
+    trainer, normaliser = _fields(parts.get(2, b"")), _fields(parts.get(3, b""))
+    if trainer.get(3, 1) != 2 or trainer.get(24, 0):
+        raise ValueError("only byte-pair models with blanks before words are supported")
+    if normaliser.get(2) or (normaliser.get(3, 1), normaliser.get(4, 1), normaliser.get(5, 1)) != (1, 0, 1):
+        raise ValueError("only models that leave the text as it is, but for a blank before it, are supported")
+
+
 def read_pieces(path: str) -> tuple[Piece, ...]:
-    """Text and score of each piece of a model file, by id."""
+    """Text and score of each piece of a model file, by id.
+
+    A model of another type than byte-pair, or one that normalises text,
+    raises ValueError.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
+    _check_settings(model.serialized_model_proto())
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
     return tuple(("" if special(i) else model.id_to_piece(i), model.get_score(i)) for i in range(model.vocab_size()))
 

@@ -28,3 +28,14 @@ def test_documents_come_back(spark, pieces):
     encoded = encode_documents(rows, pieces)
     assert encoded.count() == len(TEXTS) + 2 and encoded.where("not exact").count() == 0
     assert {r.doc_id: r.text for r in decode_documents(encoded, pieces).collect()} == dict(enumerate(TEXTS)) | {99: ""}
+
+
+@pytest.mark.parametrize("kind, rule", [("unigram", "identity"), ("bpe", "nmt_nfkc")])
+def test_models_that_would_get_other_ids_are_refused(tmp_path, kind, rule):
+    from sentencepiece import SentencePieceTrainer
+
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["the cat sat on the mat", "a dog ran over the hill"] * 20), model_prefix=str(tmp_path / "small"), vocab_size=30,
+        hard_vocab_limit=False, model_type=kind, normalization_rule_name=rule, remove_extra_whitespaces=False, minloglevel=2)
+    with pytest.raises(ValueError, match="supported"):
+        read_pieces(str(tmp_path / "small.model"))
