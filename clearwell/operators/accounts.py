@@ -11,7 +11,7 @@ match look at ``n``, never at the value, because a matched value may be NULL.
 The merchant-keyed lookups (deposit accounts, tax codes) grow with the
 business, so they go through :func:`clearwell.operators.joins.lookup_join`:
 broadcast when their counted size allows, otherwise a shuffle join that
-salts the hottest merchants.  The fixed reference tables (BINs, tax rates)
+salts the hottest merchants.  The fixed reference tables (BINs)
 are left to Catalyst, which broadcasts them by size.
 """
 
@@ -263,22 +263,22 @@ def attach_issuer(txns: DataFrame, card_bins: DataFrame, pan_col: str = "numtar_
 # ---------------------------------------------------------------------- taxes
 
 
-def merchant_tax_codes(merchants: DataFrame) -> DataFrame:
-    return merchants.groupBy(rtrim_key("merchant").alias("_tax_merchant")).agg(
-        F.count(F.lit(1)).alias("_n_merchant"),
-        F.min(F.struct("islr_credit", "iva_credit", "islr_debit", "iva_debit")).alias("_codes"),
-    )
-
+def merchant_tax_rates(merchants: DataFrame, tax_rates: DataFrame) -> DataFrame:
+    """One row per merchant and side (``credit`` or ``debit``) with complete rates.
 
-def rate_lookup(tax_rates: DataFrame, tax: str, prefix: str) -> DataFrame:
-    return (
-        tax_rates.filter(F.col("tax") == tax)
-        .groupBy(F.col("code").alias(f"{prefix}_code_key"))
-        .agg(
-            F.count(F.lit(1)).alias(f"{prefix}_n"),
-            F.min("rate").alias(f"{prefix}_value"),
-        )
-    )
+    ``_n_taxes`` counts the combinations of a merchant row with a rate row for
+    each of its two codes; a merchant row without a complete pair adds none.
+    """
+    side = lambda name: F.struct(
+        F.lit(name).alias("side"), F.col(f"islr_{name}").alias("islr"), F.col(f"iva_{name}").alias("iva"))
+    codes = merchants.select(
+        rtrim_key("merchant").alias("_tax_merchant"), F.explode(F.array(side("credit"), side("debit"))).alias("code"))
+    rates = tax_rates.groupBy("tax", "code").agg(F.count(F.lit(1)).alias("n"), F.min("rate").alias("rate"))
+    islr = rates.filter(F.col("tax") == "ISLR").select(F.col("code").alias("c1"), F.col("n").alias("n1"), F.col("rate").alias("_islr"))
+    iva = rates.filter(F.col("tax") == "IVA").select(F.col("code").alias("c2"), F.col("n").alias("n2"), F.col("rate").alias("_iva"))
+    pairs = codes.join(islr, F.col("code.islr") == F.col("c1")).join(iva, F.col("code.iva") == F.col("c2"))
+    return pairs.groupBy("_tax_merchant", F.col("code.side").alias("_tax_side")).agg(
+        F.sum(F.col("n1") * F.col("n2")).alias("_n_taxes"), F.min(F.struct("_islr", "_iva")).alias("_taxes"))
 
 
 def attach_tax_rates(
@@ -287,46 +287,21 @@ def attach_tax_rates(
     """``islr_rate``, ``iva_rate``, ``tax_miss`` (soft error), ``tax_failed``.
 
     Movement ``c`` takes the merchant's credit codes, anything else (NULL
-    too) the debit codes.  Several merchant rows, or several rate rows for a
-    code, fail the load.  A missing merchant, code or rate row is a miss and
-    both rates are NULL.
+    too) the debit codes.  Exactly one combination of a merchant row and a rate
+    row for each code gives the rates; several fail the load, and none, for
+    whatever reason, is a miss with both rates NULL.
     """
-    codes = merchant_tax_codes(merchants)
-    islr = rate_lookup(tax_rates, "ISLR", "_islr")
-    iva = rate_lookup(tax_rates, "IVA", "_iva")
-    credit = F.col("tipmov_p48") == "c"
+    side = F.when(F.col("tipmov_p48") == "c", "credit").otherwise("debit")
     join_options.setdefault("source", merchants)
-    joined = lookup_join(txns, codes, [rtrim_key("ideest_p42")], ["_tax_merchant"], **join_options)
-    joined = joined.withColumn(
-        "_islr_code",
-        F.when(F.coalesce(credit, F.lit(False)), F.col("_codes.islr_credit")).otherwise(
-            F.col("_codes.islr_debit")
-        ),
-    ).withColumn(
-        "_iva_code",
-        F.when(F.coalesce(credit, F.lit(False)), F.col("_codes.iva_credit")).otherwise(
-            F.col("_codes.iva_debit")
-        ),
-    )
-    joined = joined.join(islr, F.col("_islr_code") == F.col("_islr_code_key"), "left")
-    joined = joined.join(iva, F.col("_iva_code") == F.col("_iva_code_key"), "left")
-    failed = F.coalesce(F.col("_n_merchant") > 1, F.lit(False)) | F.coalesce(
-        F.col("_islr_n") > 1, F.lit(False)
-    ) | F.coalesce(F.col("_iva_n") > 1, F.lit(False))
-    miss = ~failed & (
-        F.col("_n_merchant").isNull() | F.col("_islr_n").isNull() | F.col("_iva_n").isNull()
-    )
-    ok = ~failed & ~miss
-    return (
-        joined.withColumn("tax_failed", failed)
-        .withColumn("tax_miss", miss)
-        .withColumn("islr_rate", F.when(ok, F.col("_islr_value")))
-        .withColumn("iva_rate", F.when(ok, F.col("_iva_value")))
-        .drop(
-            "_tax_merchant", "_n_merchant", "_codes", "_islr_code", "_iva_code",
-            "_islr_code_key", "_islr_n", "_islr_value", "_iva_code_key", "_iva_n", "_iva_value",
-        )
-    )
+    joined = lookup_join(
+        txns, merchant_tax_rates(merchants, tax_rates), [rtrim_key("ideest_p42"), side], ["_tax_merchant", "_tax_side"], **join_options)
+    n = F.coalesce(F.col("_n_taxes"), F.lit(0))
+    return joined.withColumns({
+        "tax_failed": n > 1,
+        "tax_miss": n == 0,
+        "islr_rate": F.when(n == 1, F.col("_taxes._islr")),
+        "iva_rate": F.when(n == 1, F.col("_taxes._iva")),
+    }).drop("_tax_merchant", "_tax_side", "_n_taxes", "_taxes")
 
 
 # ------------------------------------------------------------ settlement tag

@@ -17,15 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.session import checkpoint_root
 
 MAX_BROADCAST_KEYS = 2_000_000
 
-_ROW_COUNTS: dict[int, int] = {}
+_ROW_COUNTS: dict[tuple, int] = {}
 
 
 def row_count(df: DataFrame) -> int:
-    """Row count of a (small or stored) frame, counted once per distinct plan."""
-    key = df.semanticHash()
+    """Row count of a (small or stored) frame, counted once per distinct plan and set of files."""
+    key = (df.semanticHash(), *sorted(df.inputFiles()))
     if key not in _ROW_COUNTS:
         _ROW_COUNTS[key] = df.count()
     return _ROW_COUNTS[key]
@@ -48,18 +49,17 @@ def broadcast_by_ledger(per_load: DataFrame, ledger: DataFrame) -> DataFrame:
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Broadcast ``small`` only when it holds at most ``max_rows`` rows.
 
-    The frame is cached so that counting it and joining it do not compute
+    The frame is checkpointed so that counting it and joining it do not compute
     it twice.
     """
-    cached = small.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    checkpoint_root(small.sparkSession)
+    return broadcast_if_at_most(small.checkpoint(), max_rows)
 
 
 def broadcast_if_at_most(small: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Broadcast ``small`` when a count shows at most ``max_rows`` rows.
 
-    Unlike :func:`bounded_broadcast` nothing is cached, which suits cheap
+    Unlike :func:`bounded_broadcast` nothing is stored, which suits cheap
     frames (metadata) and frames over a stream's micro-batch.
     """
     n = small.limit(max_rows + 1).count()

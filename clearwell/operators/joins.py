@@ -2,9 +2,9 @@
 
 Lookups are aggregated to one row per key before they are joined, so a left
 join keeps every record once.  The join strategy is chosen from the lookup's
-size, which is counted first:
+size, which is measured first:
 
-* up to ``max_broadcast_rows`` rows, the lookup is broadcast and the records
+* up to ``max_broadcast_bytes``, the lookup is broadcast and the records
   are never shuffled;
 * beyond that, records are joined with a shuffle, and keys that hold more
   than ``hot_share`` of the records (one merchant can hold a third of all
@@ -16,22 +16,30 @@ size, which is counted first:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.operators.failures import row_count
-
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
+#: What a field takes in memory beside its text.
+FIELD_BYTES = 16
 HOT_SHARE = 0.01
 BUCKETS = 64
 
 
+def data_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take."""
+    fields = [F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + FIELD_BYTES for c in table.columns]
+    return table.agg(F.sum(reduce(Column.__add__, fields)).alias("n")).first()["n"] or 0
+
+
 def lookup_join(
     records: DataFrame,
     lookup: DataFrame,
     record_keys: list[Column],
     lookup_keys: list[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     hot_share: float = HOT_SHARE,
     buckets: int = BUCKETS,
     source: DataFrame | None = None,
@@ -40,17 +48,13 @@ def lookup_join(
 
     ``record_keys`` are expressions over the records, matched in order with
     ``lookup_keys``.  The result has the records' columns plus the lookup's.
-    ``source`` is the stored table the lookup is aggregated from: the
-    lookup has at most as many rows, so the source's row count (cheap, and
-    counted once) bounds it without computing the lookup first.
+    ``source`` is the stored table the lookup is aggregated from.  The lookup
+    holds little more than its values, so the source's size bounds it without
+    computing the lookup first.
     """
     names = [f"_jk{i}" for i in range(len(record_keys))]
     keyed = records.withColumns(dict(zip(names, record_keys)))
-    if source is not None:
-        n_lookup = row_count(source)
-    else:
-        n_lookup = lookup.limit(max_broadcast_rows + 1).count()
-    if n_lookup <= max_broadcast_rows:
+    if data_bytes(lookup if source is None else source) <= max_broadcast_bytes:
         cond = [keyed[n] == lookup[k] for n, k in zip(names, lookup_keys)]
         return keyed.join(F.broadcast(lookup), cond, "left").drop(*names)
     return _salted_join(keyed, lookup, names, lookup_keys, hot_share, buckets).drop(*names)

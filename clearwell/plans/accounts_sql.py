@@ -86,6 +86,14 @@ CASE WHEN {r} IS NULL THEN NULL
 END
 """
 
+# Over all combinations of a row of the record's merchant with a rate for each of its two codes.
+MERCHANT_TAXES = """
+(SELECT {value} FROM merchants m, tax_rates a, tax_rates b
+  WHERE rtrim(m.merchant) = rtrim(s.ideest_p42) AND a.tax = 'ISLR' AND b.tax = 'IVA'
+    AND a.code = CASE WHEN s.tipmov_p48 = 'c' THEN m.islr_credit ELSE m.islr_debit END
+    AND b.code = CASE WHEN s.tipmov_p48 = 'c' THEN m.iva_credit ELSE m.iva_debit END)
+"""
+
 ACCOUNT_ROWS_CTE = DECRYPTED_TXNS_CTE + f"""
 , links AS (
   SELECT account_id, acquirer, rtrim(merchant) AS merchant, account_type, account_no, bank_code
@@ -106,20 +114,16 @@ counted AS (
     (SELECT count(*) FROM links k WHERE k.acquirer = s.acq AND k.merchant = rtrim(s.ideest_p42)
         AND k.account_type = '02') AS n3,
     (SELECT count(*) FROM card_bins b WHERE b.bin = substr(s.pan, 1, 8)) AS n_issuer,
-    (SELECT count(*) FROM merchants m WHERE rtrim(m.merchant) = rtrim(s.ideest_p42)) AS n_merchant,
-    (SELECT min(CASE WHEN s.tipmov_p48 = 'c' THEN m.islr_credit ELSE m.islr_debit END)
-       FROM merchants m WHERE rtrim(m.merchant) = rtrim(s.ideest_p42)) AS islr_code,
-    (SELECT min(CASE WHEN s.tipmov_p48 = 'c' THEN m.iva_credit ELSE m.iva_debit END)
-       FROM merchants m WHERE rtrim(m.merchant) = rtrim(s.ideest_p42)) AS iva_code
+    {MERCHANT_TAXES.format(value="count(*)")} AS n_taxes,
+    {MERCHANT_TAXES.format(value="min(a.rate)")} AS some_islr,
+    {MERCHANT_TAXES.format(value="min(b.rate)")} AS some_iva
   FROM scoped s
 ),
 tiered AS (
   SELECT c.*,
     CASE WHEN n1 > 0 THEN 1 WHEN n2 > 0 THEN 2 WHEN n3 > 0 THEN 3 ELSE 0 END AS tier0,
     CASE WHEN n1 > 0 THEN n1 WHEN n2 > 0 THEN n2 WHEN n3 > 0 THEN n3 ELSE 0 END AS n_tier,
-    CASE WHEN n1 > 0 THEN t1 WHEN n2 > 0 THEN '01' WHEN n3 > 0 THEN '02' END AS hit_type,
-    (SELECT count(*) FROM tax_rates r WHERE r.tax = 'ISLR' AND r.code = c.islr_code) AS n_islr,
-    (SELECT count(*) FROM tax_rates r WHERE r.tax = 'IVA' AND r.code = c.iva_code) AS n_iva
+    CASE WHEN n1 > 0 THEN t1 WHEN n2 > 0 THEN '01' WHEN n3 > 0 THEN '02' END AS hit_type
   FROM counted c
 ),
 looked AS (
@@ -132,17 +136,15 @@ looked AS (
           AND k.merchant = rtrim(x.ideest_p42) AND k.account_type = x.hit_type) END AS acct_bank,
     CASE WHEN n_issuer = 1 THEN lpad((SELECT min(b.issuer_bank) FROM card_bins b
           WHERE b.bin = substr(x.pan, 1, 8)), 4, '0') ELSE '0099' END AS issuer,
-    (n_merchant > 1 OR n_islr > 1 OR n_iva > 1) AS tax_failed,
-    acq IS NULL OR n_tier > 1 OR n_merchant > 1 OR n_islr > 1 OR n_iva > 1 AS row_failed
+    n_taxes > 1 AS tax_failed,
+    acq IS NULL OR n_tier > 1 OR n_taxes > 1 AS row_failed
   FROM tiered x
 ),
 taxed AS (
   SELECT y.*,
-    (NOT tax_failed AND (n_merchant = 0 OR n_islr = 0 OR n_iva = 0)) AS tax_miss,
-    CASE WHEN NOT tax_failed AND n_merchant = 1 AND n_islr = 1 AND n_iva = 1 THEN
-      (SELECT min(r.rate) FROM tax_rates r WHERE r.tax = 'ISLR' AND r.code = y.islr_code) END AS islr,
-    CASE WHEN NOT tax_failed AND n_merchant = 1 AND n_islr = 1 AND n_iva = 1 THEN
-      (SELECT min(r.rate) FROM tax_rates r WHERE r.tax = 'IVA' AND r.code = y.iva_code) END AS iva,
+    n_taxes = 0 AS tax_miss,
+    CASE WHEN n_taxes = 1 THEN some_islr END AS islr,
+    CASE WHEN n_taxes = 1 THEN some_iva END AS iva,
     y.load_id IN (SELECT z.load_id FROM looked z WHERE z.row_failed) AS load_failed
   FROM looked y
 ),

@@ -9,8 +9,8 @@ feeds are rejected without a ledger row.
 
 The per-file outcome is one row per distinct path:
 ``records`` = full records (length div record size), ``rejected`` = short
-trailing piece plus records with a bad amount, ``loaded`` = records -
-rejected, and ``status`` ``F``, ``E`` or ``R`` (unknown feed).
+trailing piece plus full records with a bad amount, ``loaded`` = full records
+that are not rejected, and ``status`` ``F``, ``E`` or ``R`` (unknown feed).
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def with_text(records: DataFrame) -> DataFrame:
 def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per distinct path: records, loaded, rejected and status."""
     per_file = with_text(records).groupBy("path").agg(
-        F.count_if(record_rejected()).alias("_rejected")
+        F.count_if(record_rejected()).alias("_rejected"), F.count_if("short").alias("_short")
     )
     size = F.col("record_size")
     n_records = F.floor(F.col("length") / size).cast("bigint")
@@ -78,7 +78,7 @@ def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select(
         "path", "file_code", "session_date", "process_hour", "format",
         F.when(known, n_records).alias("records"),
-        F.when(known, n_records - rejected).otherwise(F.lit(0)).cast("bigint").alias("loaded"),
+        F.when(known, n_records - rejected + F.coalesce("_short", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("loaded"),
         F.when(known, rejected).alias("rejected"),
         F.when(~known, F.lit("R")).when(rejected == 0, F.lit("F")).otherwise(F.lit("E")).alias("status"),
     )
@@ -138,9 +138,10 @@ def run_ingest(
     st.write_load_partitions(quarantine, run.quarantine_path, loads)
 
     outcomes = file_outcomes(files, records).checkpoint()
+    # A load with several files has finished only if all of them have: E sorts before F.
     changes = outcomes.filter(F.col("format").isNotNull()).join(
         load_of_path.select("path", "load_id"), "path", "inner"
-    ).select("load_id", "status", F.lit(0).alias("ordinal"))
+    ).groupBy("load_id").agg(F.min("status").alias("status"), F.lit(0).alias("ordinal"))
     final_ledger = lg.set_load_status(new_ledger, changes, now)
     run.ledger_path = st.write_state(final_ledger, store_root, "load_ledger")
     run.outcomes = outcomes.select(*OUTCOME_COLUMNS)

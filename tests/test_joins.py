@@ -23,7 +23,7 @@ def _rows(spark, **opts):
 
 def test_salted_join_matches_broadcast_join(spark):
     broadcast = _rows(spark)
-    salted = _rows(spark, max_broadcast_rows=0, hot_share=0.001, buckets=7)
+    salted = _rows(spark, max_broadcast_bytes=0, hot_share=0.001, buckets=7)
     assert salted == broadcast
 
 
@@ -34,6 +34,6 @@ def test_hot_keys_are_found(spark):
         F.when(F.col("id") < 400, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"), "id"
     )
     lookup = spark.createDataFrame([("HOT", 1), ("500", 2)], "key string, v int")
-    out = lookup_join(records, lookup, [F.col("k")], ["key"], max_broadcast_rows=0, buckets=4)
+    out = lookup_join(records, lookup, [F.col("k")], ["key"], max_broadcast_bytes=0, buckets=4)
     assert out.count() == 1000
     assert out.filter(F.col("v") == 1).count() == 400 and out.filter(F.col("v") == 2).count() == 1

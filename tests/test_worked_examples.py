@@ -167,3 +167,22 @@ def test_verify_alerts(spark):
     slots = spark.createDataFrame([(dt.date(2024, 1, 1), "00"), (dt.date(2024, 1, 1), "01")], "session_date date, process_hour string")
     got = sorted((r.process_hour, r.alert, r.n_loads, r.n_failed) for r in lg.verify_loads(ledger, slots, expected=5).collect())
     assert got == [("00", "incomplete", 0, 0), ("00", "missing", 0, 0), ("01", "failed", 5, 2)]
+
+
+@pytest.mark.parametrize("merchants,want", [
+    ([("M1", 1, 1, 2, 1)], (Decimal("3.00"), Decimal("16.00"), False, False)),
+    # The second row's VAT code has no rate, so it forms no pair.
+    ([("M1", 1, 1, 2, 1), ("M1 ", 2, 9, 2, 9)], (Decimal("3.00"), Decimal("16.00"), False, False)),
+    ([("M1", 1, 1, 2, 1), ("M1", 2, 1, 2, 1)], (None, None, False, True)),
+    ([("M1", 3, 1, 3, 1)], (None, None, False, True)),
+    ([("M1", None, 1, 2, 1)], (None, None, True, False)),
+    ([("M1", 2, 1, 1, 1)], (None, Decimal("16.00"), False, False)),
+    ([], (None, None, True, False)),
+])
+def test_tax_rates_count_complete_pairs(spark, merchants, want):
+    codes = spark.createDataFrame(merchants, "merchant string, islr_credit int, iva_credit int, islr_debit int, iva_debit int")
+    rates = spark.createDataFrame(
+        [("ISLR", 1, Decimal("3.00")), ("ISLR", 2, None), ("ISLR", 3, Decimal("5.00")), ("ISLR", 3, Decimal("5.00")), ("IVA", 1, Decimal("16.00"))],
+        "tax string, code int, rate decimal(5,2)")
+    row = acc.attach_tax_rates(txns(spark, [{}]), codes, rates).first()
+    assert (row.islr_rate, row.iva_rate, row.tax_miss, row.tax_failed) == want
