@@ -20,10 +20,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from clearwell.catalogue import FEED_FORMATS, FORMAT_TABLES
 from clearwell.operators import ledger as lg
 from clearwell.operators.decrypt import decrypt_rows
+from clearwell.operators.failures import broadcast_if_at_most
 from clearwell.operators.storage import replace_loads
 from clearwell.session import checkpoint_root, work_area
 from clearwell.sources import decode as dec
@@ -84,6 +86,21 @@ def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def with_rows_of(files: DataFrame | None, rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with those that the given files (path, load_id) have in the table stored at ``path``."""
+    if files is None:
+        return rows
+    try:
+        stored = st.read_partitioned(rows.sparkSession, path, rows.schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    kept = stored.join(broadcast_if_at_most(files.select("path", "load_id")), ["path", "load_id"], "left_semi")
+    # Held apart from the table, which is about to be written.
+    return rows.unionByName(kept.select(*rows.columns).checkpoint())
+
+
 def run_ingest(
     spark: SparkSession,
     landed: DataFrame,
@@ -92,9 +109,14 @@ def run_ingest(
     now: dt.datetime,
     loads_filter: DataFrame | None = None,
     records: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> IngestRun:
     """Load the landed files (optionally only those of given triples) into the store.
 
+    A load's stored rows are replaced by those of the files given.  ``earlier`` are
+    outcomes of files that were loaded before and still stand; those of the same
+    loads keep their rows and count towards the loads' status.
+
     ``landed`` is the landing listing (path, modification_time, length and,
     unless ``records`` is given, content).  ``records`` are the files'
     fixed-length records when they were read separately, e.g. by byte
@@ -121,12 +143,19 @@ def run_ingest(
 
     records = records.join(load_of_path.select("path", "load_id"), "path", "inner").persist()
 
+    others = None
+    if earlier is not None:
+        others = earlier.join(files.select("path"), "path", "left_anti").join(new_ledger.select("load_id", *lg.TRIPLE), lg.TRIPLE)
+        others = others.join(loads.select("load_id").distinct(), "load_id", "left_semi").select("path", "load_id", "status").checkpoint()
+        others = None if others.isEmpty() else others
+
     run = IngestRun(outcomes=None, ledger_path="")
     for fmt in FORMATS:
         decoded = dec.decode_records(records, fmt, keep=STAMPS)
         good = decoded.filter(~F.col("rejected")).drop("rejected")
         path = f"{store_root}/{FORMAT_TABLES[fmt]}"
         feeds = [feed for feed, feed_format in FEED_FORMATS.items() if feed_format == fmt]
+        good = with_rows_of(others, good, path)
         st.write_load_partitions(good, path, loads.filter(F.col("file_code").isin(feeds)))
         run.table_paths[FORMAT_TABLES[fmt]] = path
 
@@ -135,13 +164,17 @@ def run_ingest(
         F.when(F.col("short"), F.lit("short")).otherwise(F.lit("amount")).alias("reason"),
     )
     run.quarantine_path = f"{store_root}/quarantine"
+    quarantine = with_rows_of(others, quarantine, run.quarantine_path)
     st.write_load_partitions(quarantine, run.quarantine_path, loads)
 
     outcomes = file_outcomes(files, records).checkpoint()
     # A load with several files has finished only if all of them have: E sorts before F.
     changes = outcomes.filter(F.col("format").isNotNull()).join(
         load_of_path.select("path", "load_id"), "path", "inner"
-    ).groupBy("load_id").agg(F.min("status").alias("status"), F.lit(0).alias("ordinal"))
+    ).select("load_id", "status")
+    if others is not None:
+        changes = changes.unionByName(others.select("load_id", "status"))
+    changes = changes.groupBy("load_id").agg(F.min("status").alias("status"), F.lit(0).alias("ordinal"))
     final_ledger = lg.set_load_status(new_ledger, changes, now)
     run.ledger_path = st.write_state(final_ledger, store_root, "load_ledger")
     run.outcomes = outcomes.select(*OUTCOME_COLUMNS)

@@ -65,6 +65,12 @@ def state_before(spark: SparkSession, path: str, batch_id: int, schema: str | No
     return read_batches(spark, path, schema).filter(F.col("batch_id") == last).drop("batch_id")
 
 
+def finished_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a micro-batch has written its partition of a state table."""
+    finished = read_batches(spark, f"{path}-finished")
+    return finished is not None and not finished.filter(F.col("finished") == batch_id).isEmpty()
+
+
 def latest_state(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     return state_before(spark, path, 1 << 62, schema)
 
