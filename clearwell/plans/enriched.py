@@ -66,11 +66,16 @@ def _failed(rows: DataFrame, ledger: DataFrame, job: str) -> DataFrame:
     )
 
 
-def enriched_transactions(t: Tables) -> DataFrame:
+def stored_candidates(t: Tables) -> DataFrame:
+    """The candidate rows, computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(t.spark)
+    return candidate_rows(t).checkpoint()
+
+
+def enriched_transactions(t: Tables, candidates: DataFrame | None = None) -> DataFrame:
     """Stored rows with every job's columns written where the job applies."""
     columns = t.clearing_txns.columns
-    checkpoint_root(t.spark)
-    rows = candidate_rows(t).checkpoint()
+    rows = stored_candidates(t) if candidates is None else candidates
     for job in JOB_FLAGS:
         rows = rows.join(_failed(rows, t.load_ledger, job), "load_id", "left")
     rows = decrypt_card_numbers(rows, t.load_ledger)

@@ -135,8 +135,9 @@ def test_feed_coverage_counts_every_ledger_load(spark):
 
 def test_run_summary_from_one_pass_equals_per_job_summary(spark):
     from clearwell.plans import runs
+    from tests.job_summaries import job_summaries
 
     t = Tables(spark, data_dir("odd"))
     assert Counter(map(tuple, runs.summaries_from_candidates(t).collect())) == Counter(
-        map(tuple, runs.job_summaries(t).collect())
+        map(tuple, job_summaries(t).collect())
     )
