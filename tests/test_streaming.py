@@ -66,7 +66,8 @@ def test_landing_folder_stream_loads_new_files_once(spark):
 
 
 def test_batch_state_handler_is_exact_when_slots_arrive_late(spark):
-    from collections import Counter
+    """Later slots come first, and the ledger grows while the stream runs."""
+    import datetime as dt
 
     from pyspark.sql import functions as F
 
@@ -77,33 +78,41 @@ def test_batch_state_handler_is_exact_when_slots_arrive_late(spark):
     folder = data_dir("odd")
     t = Tables(spark, folder)
     first, last = lg.closed_period(t.load_ledger)
-    events = (
-        t.clearing_txns.select(
-            F.lit("txn").alias("kind"), "load_id", "session_date", "idemen_p00", "numgui_p48",
-            "ideest_p42", "ideter_p41", "datref_p37",
-            *[F.lit(None).cast("string").alias(c) for c in ("numest_p42", "numter_p41", "numlote_cierre")],
-        ).unionByName(
-            t.batch_close_msgs.select(
-                F.lit("close").alias("kind"), "load_id", "session_date",
-                F.lit(None).cast("int").alias("idemen_p00"),
-                *[F.lit(None).cast("string").alias(c) for c in ("numgui_p48", "ideest_p42", "ideter_p41", "datref_p37")],
-                "numest_p42", "numter_p41", "numlote_cierre",
-            )
-        )
-    )
-    mid = first + (last - first) / 2
-    late_half = events.filter(F.col("session_date") <= F.lit(mid))
-    early_half = events.filter(F.col("session_date") > F.lit(mid))
+    mid = F.lit(first + (last - first) / 2)
+    event = batch_state.events_of
+    events = event(t.clearing_txns, "txn").unionByName(event(t.batch_close_msgs, "close"))
+    loads = event(t.load_ledger, "load")
+    late, early = events.filter(F.col("session_date") <= mid), events.filter(F.col("session_date") > mid)
     root = work_area(spark, "late-batches")
-    handle = batch_state.batch_handler(spark, t.load_ledger, first, last, root)
-    handle(early_half, 0)   # later slots first
-    handle(late_half, 1)    # then the earlier slots arrive late
-    handle(late_half, 1)    # and the same micro-batch runs again
-    from clearwell.streaming.common import latest_state
-
-    got = Counter(map(tuple, latest_state(spark, f"{root}/state", batch_state.BATCH_SCHEMA).collect()))
-    want = Counter(map(tuple, batches.replay_batches(spark, folder).collect()))
-    assert got == want
+    handle = batch_state.batch_handler(spark, root)
+    handle(early.unionByName(loads.filter(F.col("session_date") < F.lit(last - dt.timedelta(days=2)))), 0)
+    handle(late, 1)  # the earlier slots arrive late
+    handle(late, 1)  # and the same micro-batch runs again
+    handle(loads.filter(F.col("session_date") >= F.lit(last - dt.timedelta(days=2))), 2)
+    want = rows_of_spark(batches.replay_batches(spark, folder))
+    assert rows_of_spark(batch_state.current_batches(spark, root)) == want
+
+
+def test_a_late_slot_replays_only_its_keys(spark):
+    import datetime as dt
+
+    from clearwell.session import work_area
+    from clearwell.streaming.common import read_batches
+    from tests.rows import txns
+
+    day = lambda n: dt.date(2025, 3, n)
+    loads = spark.createDataFrame(
+        [(n, day(n), "MX9898", "10", "F") for n in range(1, 8)], "load_id long, session_date date, file_code string, process_hour string, status string")
+    seen = lambda merchant, *days: batch_state.events_of(
+        txns(spark, [{"load_id": n, "session_date": day(n), "ideest_p42": merchant, "numgui_p48": "000010000000"} for n in days]), "txn")
+    root = work_area(spark, "keyed-batches")
+    handle = batch_state.batch_handler(spark, root)
+    handle(batch_state.events_of(loads, "load").unionByName(seen("M1", 3, 5)).unionByName(seen("M2", 3)), 0)
+    handle(seen("M1", 1), 1)
+    opened = lambda rows: sorted((r.merchant, r.session_date.day) for r in rows.collect())
+    assert opened(batch_state.current_batches(spark, root)) == [("M1", 1), ("M1", 5), ("M2", 3)]
+    second = read_batches(spark, f"{root}/state", batch_state.BATCH_SCHEMA).filter("batch_id = 1")
+    assert opened(second) == [("M1", 1), ("M1", 5)]
 
 
 def test_a_state_without_rows_is_the_latest(spark, tmp_path):
