@@ -20,7 +20,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clearwell.catalogue import FEED_FORMATS, FORMAT_TABLES
 from clearwell.operators import ledger as lg
@@ -88,14 +87,9 @@ def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def with_rows_of(files: DataFrame | None, rows: DataFrame, path: str) -> DataFrame:
     """``rows`` with those that the given files (path, load_id) have in the table stored at ``path``."""
-    if files is None:
-        return rows
-    try:
-        stored = st.read_partitioned(rows.sparkSession, path, rows.schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if files is None or not st.is_stored(rows.sparkSession, path):
         return rows
+    stored = st.read_partitioned(rows.sparkSession, path, rows.schema)
     kept = stored.join(broadcast_if_at_most(files.select("path", "load_id")), ["path", "load_id"], "left_semi")
     # Held apart from the table, which is about to be written.
     return rows.unionByName(kept.select(*rows.columns).checkpoint())

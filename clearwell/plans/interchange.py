@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clearwell.operators import interchange as ic
 from clearwell.operators.failures import fail_loads
+from clearwell.operators.rate_conflicts import rate_conflicts
 from clearwell.operators.scope import job_rows
 from clearwell.plans.stored_jobs import store_job
 from clearwell.session import work_area
@@ -97,6 +98,14 @@ def attach_interchange_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fee_rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interchange rates that are valid on the same day, with the records and loads they fail."""
+    t = Tables(spark, tables_dir)
+    rows = ic.assign_ird(ic.prepare_fee_inputs(scoped_rows(t)))
+    records = rows.select("load_id", F.substring("tiptra_p48", 1, 2).alias("txn_type"), "ird", "record_date")
+    return rate_conflicts(t.fee_rates, records)
+
+
 def fallback_mcc_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchant-category rate for records that found no interchange rate."""
     t = Tables(spark, tables_dir)

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.catalogue import FEED_FORMATS
+from clearwell.catalogue import FORMAT_TABLES
 from clearwell.operators import storage as so
 from clearwell.operators.scope import in_scope_flag, scoped_loads
 from clearwell.plans.accounts import account_rows
-from clearwell.session import work_area
+from clearwell.session import checkpoint_root, work_area
 from clearwell.sources import store as st
 from clearwell.sources.tables import Tables
 
@@ -24,18 +24,14 @@ FACT_TABLES = ("clearing_txns", "chip_records", "batch_close_msgs")
 
 
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-feed transaction tables as one table keyed by feed, load and record.
+    """The transactions of all feeds as one table keyed by feed, load and record.
 
-    The stored table is split into one DataFrame per transaction feed of the
-    catalogue (plus one for any other code found), then unioned back.
+    They are stored together, so one scan serves all feeds; tables kept apart by
+    feed are joined up with :func:`clearwell.operators.storage.union_feeds`.
     """
     txns = Tables(spark, tables_dir).clearing_txns
-    feeds = [f for f, fmt in FEED_FORMATS.items() if fmt == "EXMX"]
-    per_feed = {f: txns.filter(F.col("file_code") == f).drop("file_code") for f in feeds}
-    others = txns.filter(~F.col("file_code").isin(feeds) | F.col("file_code").isNull())
-    union = so.union_feeds(per_feed).unionByName(others)
     first = ["file_code", "load_id", "record_no", "idemen_p00", "imptra_p04"]
-    return union.select(*first, *[c for c in union.columns if c not in first])
+    return txns.select(*first, *[c for c in txns.columns if c not in first])
 
 
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,18 +40,43 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reverse(spark: SparkSession, t: Tables, load_ids: DataFrame) -> DataFrame:
+    """Write the tables that hold rows of the loads without them; other tables stand."""
     tables = {name: getattr(t, name) for name in FACT_TABLES}
     report, new_tables = so.reverse_loads(tables, t.load_ledger, load_ids)
+    checkpoint_root(spark)
+    report = report.checkpoint()
+    hit = {r["target_table"] for r in report.filter("rows_deleted > 0").select("target_table").distinct().collect()}
     root = work_area(spark, "reversal")
-    for name, df in new_tables.items():
-        st.write_state(df, root, name)
+    for name in hit:
+        st.write_state(new_tables[name], root, name)
+    return report
+
+
+def reverse_stored_loads(spark: SparkSession, store_root: str, ledger: DataFrame, load_ids: DataFrame) -> DataFrame:
+    """Delete the rows of the given loads from a store that ingest jobs wrote, and report them.
+
+    Only the partitions of these loads are written; all other files stay as they
+    are.  Doing it again deletes nothing.
+    """
+    formats = {FORMAT_TABLES[fmt]: fmt for fmt in ("EXMX", "ACCP", "OTRO", "AX01", "AX02")}
+    tables = {
+        name: st.read_partitioned(spark, f"{store_root}/{name}", st.layout_schema(fmt))
+        for name, fmt in formats.items() if st.is_stored(spark, f"{store_root}/{name}")}
+    report, _ = so.reverse_loads(tables, ledger, load_ids)
+    checkpoint_root(spark)
+    report = report.checkpoint()
+    deleted = report.filter("rows_deleted > 0").join(ledger.select("load_id", "session_date"), "load_id")
+    for name, rows in tables.items():
+        loads = deleted.filter(F.col("target_table") == name)
+        if not loads.isEmpty():
+            st.write_load_partitions(rows.limit(0), f"{store_root}/{name}", loads)
     return report
 
 
 def reverse_loads(spark: SparkSession, tables_dir: str, load_ids: list[int] | None = None) -> DataFrame:
     """Delete every stored row of the given loads (default: the failed loads).
 
-    New contents of the fact tables are written without those rows; the
+    The tables that hold such rows are written anew without them; the
     ledger, exceptions and batches are left as they are.
     """
     t = Tables(spark, tables_dir)

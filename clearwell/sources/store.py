@@ -95,6 +95,17 @@ def emptied_loads(rows: DataFrame, path: str, loads: DataFrame) -> DataFrame | N
     return emptied.checkpoint()
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``."""
+    try:
+        spark.read.schema("record_no bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored rows of every load, without the marks of emptied loads."""
     return spark.read.schema(schema).parquet(path).filter("record_no IS NOT NULL")

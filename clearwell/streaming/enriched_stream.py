@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from clearwell.catalogue import FEED_FORMATS
 from clearwell.operators import ledger as lg
@@ -40,12 +39,7 @@ CHIP_FEEDS = [feed for feed, fmt in FEED_FORMATS.items() if fmt == "OTRO"]
 def _stored(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     """Rows of a table with their file's path, or None before it has any."""
     schema = StructType([*st.layout_schema(fmt).fields]).add("path", "string")
-    try:
-        return st.read_partitioned(spark, path, schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return st.read_partitioned(spark, path, schema) if st.is_stored(spark, path) else None
 
 
 class Enrichment(loads_stream.Steps):
@@ -104,12 +98,9 @@ class Enrichment(loads_stream.Steps):
         schema = ", ".join(
             f"{c} " + {"record_no": "bigint", "session_date": "date", "imptra_p04": amount}.get(c, amount if c.startswith("impcu") else "string")
             for c in ENRICHED)
-        try:
-            rows = st.read_partitioned(self.spark, self.enriched, StructType.fromDDL(schema))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not st.is_stored(self.spark, self.enriched):
             return self.spark.createDataFrame([], schema)
+        rows = st.read_partitioned(self.spark, self.enriched, StructType.fromDDL(schema))
         return rows.select(*ENRICHED)
 
 
