@@ -11,18 +11,23 @@ Short lines are near only to their exact repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.llm.links import classes, in_blocks, link_similar, pairs_in_blocks, saved
+from clearwell.llm.links import classes, link_similar, pairs_in_blocks, saved
 from clearwell.sources.tables import read_table
 
 #: Edits between near lines; characters under which no edit is allowed.
 EDITS, SHORTEST = 2, 40
 #: Lines of one segment that meet in one task.
 BLOCK = 1000
+#: Characters, beside whole documents, whose lines are hashed together.
+CHUNK = 1 << 20
 #: Rows, of some ten bytes each, up to which a list is sent to every task.
 MAX_HELD_ROWS = 1_000_000
 
@@ -41,7 +46,7 @@ class Lines:
 
     def __init__(self, text: str | None, shortest: int = 1):
         every = [line.strip() for line in (text or "").split("\n")]
-        self.numbers = [i for i, line in enumerate(every) if len(line) >= shortest]
+        self.numbers = np.array([i for i, line in enumerate(every) if len(line) >= shortest], int)
         self.texts = [every[i] for i in self.numbers]
         self.lengths = np.array([len(t) for t in self.texts], int)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -49,6 +54,14 @@ class Lines:
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(BASE, len(codes)))])
         self.shifts = _powers(INVERSE, len(codes) + 1)
 
+    def first_of_each(self) -> Lines:
+        """One line of each text."""
+        at = np.sort(np.unique(self.ids(), return_index=True)[1])
+        only = copy(self)
+        only.texts = [self.texts[i] for i in at]
+        only.numbers, only.lengths, only.starts = self.numbers[at], self.lengths[at], self.starts[at]
+        return only
+
     def hashes(self, start: np.ndarray, length: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
         at = self.starts + start
         x = (self.sums[at + length] - self.sums[at]) * self.shifts[at] + np.asarray(salt * 2654435761 + length, np.uint64)
@@ -59,16 +72,21 @@ class Lines:
         """Equal lines have equal ids."""
         return self.hashes(np.zeros_like(self.lengths), self.lengths, -1)
 
-    def segments(self, edits: int = EDITS) -> np.ndarray:
-        """For each line, the keys of all segments that a near line can share with it."""
-        keys = []
+    def segments(self, edits: int = EDITS) -> tuple[np.ndarray, np.ndarray]:
+        """For each line, the keys of all segments that a near line can share with it.
+
+        The second result tells which of them are the line's own segments; the
+        others are where those of a line as long or shorter may stand.
+        """
+        keys, own = [], []
         for shorter in range(edits + 1):
             other = self.lengths - shorter
             for k in range(edits + 1):
                 start, end = other * k // (edits + 1), other * (k + 1) // (edits + 1)
                 for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1):
                     keys.append(self.hashes(start + shift, end - start, other * (edits + 1) + k))
-        return np.array(keys)
+                    own.append(shorter == shift == 0)
+        return np.array(keys), np.array(own)
 
 
 def near(texts: list[str], a: np.ndarray, b: np.ndarray, edits: int = EDITS) -> np.ndarray:
@@ -115,24 +133,59 @@ def _similar_lines(edits: int):
         if not pairs:
             return np.zeros(0, int), np.zeros(0, int)
         a, b = (np.concatenate(side) for side in zip(*pairs))
+        own = table.column("own").to_numpy()
+        meet = own[a] | own[b]
+        a, b = a[meet], b[meet]
+        if not len(a):
+            return a, b
         found = np.concatenate([near(texts, a[i : i + 200_000], b[i : i + 200_000], edits) for i in range(0, len(a), 200_000)])
         return a[found], b[found]
     return similar
 
 
-def _map_lines(documents: DataFrame, make, schema: str, shortest: int = 1) -> DataFrame:
-    """One Arrow batch of lines for each batch of documents."""
-    def run(batches):
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
+    """Documents whose lines are hashed together."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+        ids.append(doc_id)
+        texts.append(text)
+        size += len(text)
+        if size > CHUNK:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _map_lines(documents: DataFrame, make: Callable[[Lines, np.ndarray, np.ndarray], tuple], schema: str, shortest: int = 1) -> DataFrame:
+    """The columns that ``make`` returns for lines, their documents and their numbers there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [make(doc_id, Lines(text, shortest)) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
-            for start in range(0, len(parts), 500):
-                columns = [np.concatenate(c) for c in zip(*parts[start : start + 500])]
+            for ids, texts in _chunks(batch):
+                lines = Lines("\n".join(texts), shortest)
+                before = np.cumsum([0] + [text.count("\n") + 1 for text in texts[:-1]])
+                of_doc = np.searchsorted(before, lines.numbers, "right") - 1
+                columns = make(lines, np.array(ids, np.int64)[of_doc], (lines.numbers - before[of_doc]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     names = [part.split()[0] for part in schema.split(", ")]
     return documents.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(run, schema)
 
 
+def _meeting(keys: DataFrame) -> DataFrame:
+    """(key, id, own, block) of the lines whose key another line has as its own.
+
+    A key of more than ``BLOCK`` lines is dealt into parts, and each two parts
+    meet in a block of their own.
+    """
+    keyed = keys.repartition("key").distinct()
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("any"), F.count("id").alias("n"))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64("id"), parts).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(mine, other) * parts + F.greatest(mine, other))
+    return keyed.join(shared.where("low <> high and any"), "key").select("key", "id", "own", F.explode(blocks).alias("block"))
+
+
 def _held(rows: DataFrame) -> DataFrame:
     """The rows, sent to every task when they are few."""
     return F.broadcast(rows) if rows.count() <= MAX_HELD_ROWS else rows
@@ -146,18 +199,22 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     ``SHORTEST`` characters repeat only equal ones, and blank lines none.
     Documents without a repeat have no row.
     """
-    def keys_of(_, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        keys = lines.segments(edits)
-        return keys.ravel(), np.tile(lines.ids(), len(keys))
+    def keys_of(lines: Lines, *_) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lines = lines.first_of_each()
+        keys, own = lines.segments(edits)
+        return keys.ravel(), np.tile(lines.ids(), len(keys)), np.repeat(own, len(lines.texts))
+
+    def texts_of(lines: Lines, *_) -> tuple[np.ndarray, list[str]]:
+        lines = lines.first_of_each()
+        return lines.ids(), pa.array(lines.texts, pa.string())
 
-    keys = _map_lines(documents, keys_of, "key long, id long", SHORTEST)
-    found = saved(in_blocks(keys.distinct(), BLOCK))
+    found = saved(_meeting(_map_lines(documents, keys_of, "key long, id long, own boolean", SHORTEST)))
     wanted = _held(saved(found.select("id").distinct()))
-    texts = _map_lines(documents, lambda _, lines: (lines.ids(), np.array(lines.texts, object)), "id long, line string", SHORTEST)
+    texts = _map_lines(documents, texts_of, "id long, line string", SHORTEST)
     texts = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
     alike = classes(link_similar(found.join(texts, "id"), _similar_lines(edits)))
 
-    places = _map_lines(documents, lambda doc_id, lines: (lines.ids(), np.full(len(lines.numbers), doc_id, np.int64), np.array(lines.numbers, np.int32)), "id long, doc_id long, number int")
+    places = saved(_map_lines(documents, lambda lines, doc_ids, numbers: (lines.ids(), doc_ids, numbers), "id long, doc_id long, number int"))
     named = places.join(_held(alike), "id", "left").select(F.coalesce("class", "id").alias("class"), F.struct("doc_id", "number").alias("place"))
     first = named.groupBy("class").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
     later = named.join(_held(saved(first)), "class").where("place <> first")

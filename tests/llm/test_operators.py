@@ -12,7 +12,7 @@ import pytest
 
 from clearwell.llm import compression_rules, decontamination, html_extraction, language_id, license_scan, line_dedup, minhash_dedup, toxicity
 from clearwell.llm.compression_classifier import score_quality
-from clearwell.llm.links import classes, in_blocks
+from clearwell.llm.links import classes
 from corpus_pipeline import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, row long, w string, id long, n_words int"
@@ -129,8 +129,30 @@ def test_near_lines_equal_all_pairs():
     a, b = map(line_dedup.np.array, zip(*((i, j) for i in range(60) for j in range(i))))
     want = [edits(lines[i], lines[j]) <= 2 for i, j in zip(a, b)]
     assert line_dedup.near(lines, a, b).tolist() == want
-    keys = [set(line_dedup.Lines(t, 1).segments()[:, 0].tolist()) for t in lines]
-    assert all(keys[i] & keys[j] for i, j, near in zip(a, b, want) if near)
+    keys, own = zip(*[line_dedup.Lines(t, 1).segments() for t in lines])
+    own = [set(k[o, 0].tolist()) for k, o in zip(keys, own)]
+    keys = [set(k[:, 0].tolist()) for k in keys]
+    assert all(own[i] & keys[j] or keys[i] & own[j] for i, j, near in zip(a, b, want) if near)
+
+
+def test_line_dedup_equals_comparing_all_lines(spark):
+    rng = random.Random(4)
+    bases = ["".join(rng.choice("abcde ") for _ in range(rng.randint(38, 60))).strip() for _ in range(12)]
+    def changed(line):
+        line = list(line)
+        for _ in range(rng.randint(0, 3)):
+            line[rng.randrange(len(line))] = rng.choice(["", "x", "yz", "b"])
+        return "".join(line)
+    texts = ["\n".join(changed(rng.choice(bases)) if rng.random() < 0.8 else rng.choice(["", "a", "a b"]) for _ in range(rng.randint(0, 5))) for _ in range(60)]
+    places = [(doc, number, line.strip()) for doc, text in enumerate(texts) for number, line in enumerate(text.split("\n")) if line.strip()]
+    alike = lambda a, b: a == b or min(len(a), len(b)) >= line_dedup.SHORTEST and edits(a, b) <= 2
+    root = groups([line for _, _, line in places], alike)
+    want = {}
+    for i, (doc, number, _) in enumerate(places):
+        if root[i] != i:
+            want.setdefault(doc, set()).add(number)
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+    assert {r.doc_id: set(r.repeats) for r in found.collect()} == want
 
 
 def test_only_the_first_of_near_lines_stays(spark):
@@ -148,10 +170,14 @@ def test_equal_lines_of_any_length_go(spark):
 
 
 def test_copies_of_a_line_meet_others_once(spark, monkeypatch):
-    met = []
-    monkeypatch.setattr(line_dedup, "in_blocks", lambda rows, size: met.append((rows.count(), rows.distinct().count())) or in_blocks(rows, size))
+    met, meeting = [], line_dedup._meeting
+    def counted(keys):
+        found = meeting(keys)
+        met.append((found.count(), found.distinct().count()))
+        return found
+    monkeypatch.setattr(line_dedup, "_meeting", counted)
     line = "This line of more than forty characters stands in many places."
-    rows = spark.createDataFrame([(i, line) for i in range(50)] + [(50, line + "!")], "doc_id long, text string")
+    rows = spark.createDataFrame([(i, line) for i in range(50)] + [(50, line + "!")], "doc_id long, text string").repartition(9)
     assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect()} == set(range(1, 51))
     assert met[0][0] == met[0][1]
 
