@@ -11,10 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.session import checkpoint_root
+from clearwell.session import checkpoint_root, work_area
+
+#: Rows of a heavy key that meet all its other rows, on average.
+LEADERS = 8
 
 Similar = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -27,18 +30,15 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Rows of (key, id) whose key has other ids too, with the ``block`` to meet in.
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again.
 
-    A key of more than ``size`` rows is dealt into parts, and each two parts
-    meet in a block of their own; all other keys are one block.
+    Spark then knows their true size.  What it assumes of checkpointed rows is
+    multiplied by each join, which makes loops of joins slow to plan.
     """
-    keyed = rows.repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n")).where("low <> high")
-    parts = F.ceil(F.col("n") / size).cast("int")
-    mine = F.pmod(F.xxhash64("id"), parts).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(mine, other) * parts + F.greatest(mine, other))
-    return keyed.join(shared, "key").select("key", "id", F.explode(blocks).alias("block"))
+    path = f"{work_area(rows.sparkSession, 'links')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -102,24 +102,77 @@ def link_similar(rows: DataFrame, similar: Similar) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
+def _ends(names: DataFrame) -> DataFrame:
+    """(old, new) with the last name that each id's names lead to."""
+    names = stored(names)
+    while True:
+        twice = names.join(names.toDF("new", "next"), "new").select("old", F.col("next").alias("new"))
+        further = stored(twice.join(twice.toDF("new", "next"), "new").select("old", "new", "next"))
+        names = further.select("old", F.col("next").alias("new"))
+        if further.where("next <> new").isEmpty():
+            return names
+
+
 def classes(links: DataFrame) -> DataFrame:
     """(id, class) for each id in a link (a, b); ``class`` is the smallest id it reaches.
 
-    Each round renames every id to its smallest neighbour, until no link is
-    left between different names.
+    Each round names every id after its smallest neighbour and follows these
+    names to their end, in steps that double, until no link is left between
+    different names.  At most half of the names are left after two rounds.
     """
-    links = saved(links.where("a <> b"))
+    links = stored(links.where("a <> b"))
     found = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        names = saved(both.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")).select("old", F.least("old", "new").alias("new")))
+        names = _ends(both.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")).select("old", F.least("old", "new").alias("new")))
         if found is None:
             found = names.select(F.col("old").alias("id"), F.col("new").alias("class"))
         else:
             found = found.join(names, F.col("class") == F.col("old"), "left").select("id", F.coalesce("new", "class").alias("class"))
         of_a, of_b = names.toDF("a", "new_a"), names.toDF("b", "new_b")
         renamed = links.join(of_a, "a").join(of_b, "b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        links = saved(renamed.where("a <> b").distinct())
+        links = stored(renamed.where("a <> b").distinct())
     if found is None:
         return links.toDF("id", "class")
-    return saved(found)
+    return stored(found)
+
+
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), parts)
+
+
+def similar_classes(rows: DataFrame, contents: DataFrame, similar: Similar, size: int) -> DataFrame:
+    """(id, class) of the ids that links between similar rows of a key join.
+
+    ``rows`` has key, id and weight; ``contents`` has id and what ``similar``
+    needs.  Rows of a key up to a weight of ``size`` meet in one task.  A
+    heavier key is dealt into parts.  A few of its rows go to every part, and
+    in a group of near copies all others are linked to those.  Only rows that
+    are not in the key's largest class then meet the rows of every part, so the
+    work grows with the rows and with how many stand apart, and no link is lost.
+    """
+    counts = stored(rows.groupBy("key").agg(F.count("id").alias("n"), F.sum("weight").alias("weight")).where("n > 1"))
+    dealt = rows.drop("weight").join(counts, "key").withColumn("parts", F.ceil(F.col("weight") / size))
+    everywhere = F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < LEADERS
+    blocks = F.when((F.col("parts") > 1) & everywhere, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(_part(F.col("parts"))))
+    met = dealt.select("key", "id", F.explode(blocks).alias("block"))
+    found = classes(link_similar(met.join(contents, "id"), similar))
+
+    heavy = counts.where(F.col("weight") > size).select("key")
+    if heavy.isEmpty():
+        return found
+    named = stored(rows.join(heavy, "key").join(found, "id", "left").withColumn("class", F.coalesce("class", "id")))
+    sizes = named.groupBy("key", "class").agg(F.sum("weight").alias("weight"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("weight", "class")).alias("main"), F.sum("weight").alias("weight"))
+    inside, outside = F.ceil(F.col("main.weight") / size), F.ceil((F.col("weight") - F.col("main.weight")) / size)
+    apart = stored(largest.where(F.col("weight") > F.col("main.weight")).select("key", F.col("main.class").alias("main"), inside.alias("inside"), outside.alias("outside")))
+    if apart.isEmpty():
+        return found
+    mine = _part(F.col("outside"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("outside") - 1)
+    with_main = F.transform(F.sequence(F.lit(0).cast("long"), F.col("inside") - 1), lambda i: i * F.col("outside") + mine)
+    among = F.transform(others, lambda j: (F.col("inside") + F.least(mine, j)) * F.col("outside") + F.greatest(mine, j))
+    blocks = F.when(F.col("class") == F.col("main"), F.transform(others, lambda j: _part(F.col("inside")) * F.col("outside") + j)).otherwise(F.concat(with_main, among))
+    met = named.drop("weight").join(apart, "key").select("key", "id", F.explode(blocks).alias("block"))
+    more = link_similar(met.join(contents, "id"), similar)
+    return classes(more.union(found.select("class", "id")))

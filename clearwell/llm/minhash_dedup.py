@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwell.llm.links import classes, in_blocks, link_similar, pairs_in_blocks, saved
+from clearwell.llm.links import pairs_in_blocks, saved, similar_classes
 from clearwell.llm.texts import map_texts
 from clearwell.sources.tables import read_table
 
@@ -29,6 +29,8 @@ SLOTS = 64 // BITS
 MARGIN = 0.18
 #: Documents of a key that meet in one task: by signature, and by full set.
 SIGNATURE_BLOCK, SET_BLOCK = 1000, 400
+#: Shingles for which a full set counts as one more document.
+SET_WEIGHT = 10_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,18 +146,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     signed = saved(map_texts(texts, describe, "n_shingles long, same binary, keys array<bigint>, packed binary"))
     some = signed.where("n_shingles > 0")
-    alone = some.groupBy("same").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("keys", "packed"), "doc_id").alias("s"))
+    alone = some.groupBy("same").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("keys", "packed", "n_shingles"), "doc_id").alias("s"))
     alone = saved(alone.select("same", "id", "s.*"))
 
     limit = percent / 100 - MARGIN
-    candidates = in_blocks(alone.select(F.explode("keys").alias("key"), "id"), SIGNATURE_BLOCK)
-    near = link_similar(candidates.join(alone.select("id", "packed"), "id"), _similar_signatures(limit))
-    near = classes(near)
+    candidates = alone.select(F.explode("keys").alias("key"), "id", F.lit(1).alias("weight"))
+    near = similar_classes(candidates, alone.select("id", "packed"), _similar_signatures(limit), SIGNATURE_BLOCK)
 
-    members = near.select(F.col("class").alias("key"), "id")
+    weight = 1 + F.floor(F.col("n_shingles") / SET_WEIGHT)
+    members = near.join(alone.select("id", weight.alias("weight")), "id").select(F.col("class").alias("key"), "id", "weight")
     whole = map_texts(texts.join(near.select(F.col("id").alias("doc_id")), "doc_id"), lambda t: (shingles(t, words).tobytes(),), "runs binary")
     whole = whole.where(F.length("runs") > 0).withColumnRenamed("doc_id", "id")
-    exact = classes(link_similar(in_blocks(members, SET_BLOCK).join(whole, "id"), _similar_sets(percent)))
+    exact = similar_classes(members, whole, _similar_sets(percent), SET_BLOCK)
 
     named = signed.select("doc_id", "n_shingles", "same").join(alone.select("same", "id"), "same", "left")
     named = named.join(exact, "id", "left")
