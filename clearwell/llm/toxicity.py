@@ -39,6 +39,8 @@ INSULT_WEIGHT = 4.0
 SAMPLE, LONGEST = 4000, 20_000
 #: Toxic documents that must share a word or stem, and words that must share a stem.
 SUPPORT, STEM_WORDS, STEM_LETTERS = 4, 4, (4, 5, 6)
+#: Times by which an entry's share of toxic documents exceeds that of clean ones, at least.
+RATIO = 8
 
 Entry = tuple[str, float, bool]
 
@@ -74,7 +76,10 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> tuple[Entry, ...]:
     def weight(a: int, b: int) -> float:
         return log((a + 0.5) / (len(toxic) + 1)) - log((b + 0.5) / (len(clean) + 1))
 
-    marked = {w: n for w, n in in_toxic.items() if in_clean[w] * 50 <= n}
+    def telling(a: int, b: int) -> bool:
+        return a * len(clean) >= RATIO * b * len(toxic)
+
+    marked = {w: n for w, n in in_toxic.items() if telling(n, in_clean[w])}
     found: dict[str, Entry] = {fold(w): (fold(w), INSULT_WEIGHT, False) for w in INSULTS if in_clean[fold(w)] * 3 <= in_toxic[fold(w)] + 3}
     stems = Counter()
     for size in STEM_LETTERS:
@@ -86,7 +91,7 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> tuple[Entry, ...]:
         for w, n in in_clean.items():
             clean_uses[w[:size]] += n
         for s, n in uses.items():
-            if words[s] >= STEM_WORDS and n >= 2 * SUPPORT and clean_uses[s] * 50 <= n and not any(s[:k] in stems for k in STEM_LETTERS if k < size):
+            if words[s] >= STEM_WORDS and n >= 2 * SUPPORT and telling(n, clean_uses[s]) and not any(s[:k] in stems for k in STEM_LETTERS if k < size):
                 stems[s] = n
                 found[s] = (s, weight(n, clean_uses[s]), True)
     for w, n in marked.items():
