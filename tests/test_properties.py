@@ -119,6 +119,13 @@ def test_approx_cards_close_to_exact(spark):
     assert bad <= 0.05 * total
 
 
+def test_card_sketches_take_memory_by_their_cards(spark):
+    """A sketch of fixed size for each merchant and day would take some kilobytes for a single card."""
+    approx = enrich.approx_distinct_cards(spark, data_dir("sf0.001"))
+    operators = approx._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in operators and " HashAggregate" not in operators
+
+
 def test_interchange_failures_name_exactly_the_failed_loads(spark):
     folder = data_dir("odd")
     failed = {r.load_id for r in interchange.recompute_interchange(spark, folder).filter("load_failed").select("load_id").distinct().collect()}
