@@ -26,8 +26,9 @@ from clearwell.sources.tables import read_table
 EDITS, SHORTEST = 2, 40
 #: Lines of one segment that meet in one task.
 BLOCK = 1000
-#: Characters, beside whole documents, whose lines are hashed together.
-CHUNK = 1 << 20
+#: Characters, beside whole documents, whose lines are hashed together, which
+#: takes some 100 bytes each; documents read at once.
+CHUNK, READ = 1 << 18, 256
 #: Rows, of some ten bytes each, up to which a list is sent to every task.
 MAX_HELD_ROWS = 1_000_000
 
@@ -129,13 +130,11 @@ def near(texts: list[str], a: np.ndarray, b: np.ndarray, edits: int = EDITS) ->
 def _similar_lines(edits: int):
     def similar(table: pa.Table, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = table.column("line").to_pylist()
-        pairs = list(pairs_in_blocks(number))
+        own = table.column("own").to_numpy()
+        pairs = [(a[meet], b[meet]) for a, b in pairs_in_blocks(number) for meet in [own[a] | own[b]]]
         if not pairs:
             return np.zeros(0, int), np.zeros(0, int)
         a, b = (np.concatenate(side) for side in zip(*pairs))
-        own = table.column("own").to_numpy()
-        meet = own[a] | own[b]
-        a, b = a[meet], b[meet]
         if not len(a):
             return a, b
         found = np.concatenate([near(texts, a[i : i + 200_000], b[i : i + 200_000], edits) for i in range(0, len(a), 200_000)])
@@ -146,7 +145,8 @@ def _similar_lines(edits: int):
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str]]]:
     """Documents whose lines are hashed together."""
     ids, texts, size = [], [], 0
-    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+    parts = (batch.slice(start, READ) for start in range(0, batch.num_rows, READ))
+    for doc_id, text in (row for part in parts for row in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")))):
         ids.append(doc_id)
         texts.append(text)
         size += len(text)
