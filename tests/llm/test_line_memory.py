@@ -18,4 +18,4 @@ def test_lines_are_hashed_in_small_chunks():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert seen == list(range(2000))
-    assert peak < 50 << 20
+    assert peak < 20 << 20
