@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ MODEL = "piece_bpe_32k.model"
 #: No piece crosses the end of a word, so words are solved once and remembered.
 WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 REMEMBERED = 300_000
+#: Documents encoded at once.  Their ids take far more memory as Python lists than as columns.
+READ = 256
 
 Piece = tuple[str, float]
 
@@ -113,7 +116,7 @@ class Transducer:
         key = (before, piece)
         found = self.stops.get(key)
         if found is None:
-            if len(self.stops) > 4 * REMEMBERED:
+            if len(self.stops) > REMEMBERED:
                 self.stops.clear()
             found = self.stops[key] = self.merged(before + piece) == [before, piece]
         return found
@@ -176,6 +179,18 @@ def _transducer(pieces: tuple[Piece, ...]) -> Transducer:
     return Transducer(pieces)
 
 
+def encode_batches(model: Transducer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of :func:`encode_documents`, a few documents at a time."""
+    for part in (batch.slice(start, READ) for batch in batches for start in range(0, batch.num_rows, READ)):
+        texts = part.column("text").to_pylist()
+        ids = [model.encode(text) for text in texts]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+            "n_pieces": pa.array([len(i) for i in ids], pa.int64()),
+            "exact": pa.array([model.decode(i) == (text or "") for i, text in zip(ids, texts)], pa.bool_()),
+        })
+
+
 def encode_documents(documents: DataFrame, pieces: tuple[Piece, ...]) -> DataFrame:
     """(doc_id, ids, n_pieces, exact) for each document.
 
@@ -184,16 +199,7 @@ def encode_documents(documents: DataFrame, pieces: tuple[Piece, ...]) -> DataFra
     other columns are ignored.
     """
     def run(batches):
-        model = _transducer(pieces)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            ids = [model.encode(text) for text in texts]
-            columns = {
-                "doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
-                "n_pieces": pa.array([len(i) for i in ids], pa.int64()),
-                "exact": pa.array([model.decode(i) == (text or "") for i, text in zip(ids, texts)], pa.bool_()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+        return encode_batches(_transducer(pieces), batches)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, n_pieces long, exact boolean")

@@ -1,10 +1,12 @@
 """The transducer gives the model's own ids, and the text back."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from clearwell.llm.sentencepiece_fst import Transducer, decode_documents, default_model, encode_documents, read_pieces
+from clearwell.llm.sentencepiece_fst import Transducer, decode_documents, default_model, encode_batches, encode_documents, read_pieces
 
 TEXTS = ["", " ", "  two  blanks\n", "\n\ntab\tend ", "ﬁ ｘ é 日本", "\x00", "<s> </s> <0x41>", "a" * 60, "=" * 90, "The quick brown fox, unbelievably, jumps."]
 
@@ -39,3 +41,17 @@ def test_models_that_would_get_other_ids_are_refused(tmp_path, kind, rule):
         hard_vocab_limit=False, model_type=kind, normalization_rule_name=rule, remove_extra_whitespaces=False, minloglevel=2)
     with pytest.raises(ValueError, match="supported"):
         read_pieces(str(tmp_path / "small.model"))
+
+
+def test_a_large_batch_is_encoded_a_few_documents_at_a_time():
+    model = Transducer((("", 0.0), ("▁", -1.0), ("a", -2.0), ("b", -3.0)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(["a b " * 250] * 4000)], ["doc_id", "text"])
+    seen = []
+    tracemalloc.start()
+    for part in encode_batches(model, iter([batch])):
+        assert set(part.column("n_pieces").to_pylist()) == {1001} and all(part.column("exact").to_pylist())
+        seen += part.column("doc_id").to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == list(range(4000))
+    assert peak < 8 << 20
