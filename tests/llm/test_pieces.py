@@ -1,6 +1,7 @@
 """The transducer gives the model's own ids, and the text back."""
 
 import os
+import random
 import tracemalloc
 
 import pyarrow as pa
@@ -25,6 +26,17 @@ def test_ids_equal_those_of_the_model(pieces):
     assert [ours.encode(t) for t in TEXTS] == [model.encode(t) for t in TEXTS]
 
 
+def test_words_solved_together_get_the_ids_of_the_model(pieces):
+    from sentencepiece import SentencePieceProcessor
+
+    model, ours, rng = SentencePieceProcessor(model_file=default_model()), Transducer(pieces), random.Random(7)
+    # Words made up for the test, so that nearly all are new.
+    parts = ["the", "tion", "ou", "é", "x", "ing", "\t", "日", "queen", "aaa", ",", "1", "▁", "\n", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(500)]
+    assert ours.encode_texts([*texts, None]).to_pylist() == [*map(model.encode, texts), []]
+    assert ours.encode_texts(texts[::-1]).to_pylist() == [*map(model.encode, texts[::-1])]
+
+
 def test_documents_come_back(spark, pieces):
     rows = spark.createDataFrame([*enumerate(TEXTS), (99, None), (0, "")], "doc_id long, text string")
     encoded = encode_documents(rows, pieces)
